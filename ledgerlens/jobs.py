@@ -358,3 +358,19 @@ def complaint_spike_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.complaint_spike_report(
         complaints(spark, tables_dir), macro_observations(spark, tables_dir), scratch_path(spark, "spike-months")
     )
+
+
+# ---- whole pipeline ---------------------------------------------------------
+
+
+def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole refresh over the tables (the macro table is already in
+    long form) into a fresh folder; returns the step log, which ends at the
+    first failed step."""
+    from ledgerlens.plans.refresh import RefreshInputs
+    from ledgerlens.plans.refresh import refresh_all as _refresh_all
+
+    d = tables_dir.rstrip("/")
+    inputs = RefreshInputs(f"{d}/{TRANSACTIONS}.parquet", f"{d}/{COMPLAINTS}.parquet", f"{d}/{MACRO}.parquet", macro_is_folder=False)
+    result = _refresh_all(spark, inputs, scratch_path(spark, "refresh"), raise_on_failure=False)
+    return result.log(spark)
