@@ -1,0 +1,31 @@
+"""Each analysis against its reference SQL run in DuckDB over the same tables."""
+
+import pytest
+
+from compare import compare, duckdb_rows
+from ledgerlens import jobs
+from ledgerlens.plans.sql import available, reference_sql
+
+# Analyses whose DuckDB statement needs a different input than the job reads.
+NOT_JOBS = {"ingest_macro_series"}
+NAMES = [n for n in available() if n not in NOT_JOBS]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, data_root, name):
+    tables = f"{data_root}/sf0.01"
+    cols, expected = duckdb_rows(reference_sql(name), tables)
+    df = getattr(jobs, name)(spark, tables)
+    problems = compare(df.collect(), df.columns, cols, expected, rel=1e-7, abs_tol=1e-7)
+    assert not problems, problems
+
+
+@pytest.mark.parametrize("name", ["fraud_rate_by_type", "dim_account", "transform_transactions", "amount_statistics",
+                                  "fraud_by_drain_percentile", "spike_months", "check_foreign_keys", "complaints_table"])
+def test_matches_reference_sql_on_irregular_rows(spark, data_root, name):
+    """The small irregular copy has nulls, repeated rows and repeated keys."""
+    tables = data_root.rstrip("/") + "/odd"
+    cols, expected = duckdb_rows(reference_sql(name), tables)
+    df = getattr(jobs, name)(spark, tables)
+    problems = compare(df.collect(), df.columns, cols, expected, rel=1e-7, abs_tol=1e-7)
+    assert not problems, problems
