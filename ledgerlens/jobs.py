@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators.joins import materialize
 from ledgerlens.plans import complaints as cp
 from ledgerlens.plans import fraud as fr
 from ledgerlens.plans import macro as mc
@@ -50,7 +51,10 @@ def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transformed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _transform(staged(spark, tables_dir))
+    """The numbered ledger, computed once into the shared checkpoint folder
+    (as the pipeline writes it once), so analyses reading it more than once
+    do not renumber."""
+    return materialize(_transform(staged(spark, tables_dir)))
 
 
 def complaint_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +88,7 @@ def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transform_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "transformed-transactions")
-    write_parquet(transformed(spark, tables_dir), out)
+    write_parquet(_transform(staged(spark, tables_dir)), out)
     return spark.read.parquet(out)
 
 
@@ -170,7 +174,7 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
             "dim_transaction_type": types,
             "dim_account": accounts,
             "dim_time": times,
-            "fact_transactions": wh.lookup_fact(transformed(spark, tables_dir), types, accounts),
+            "fact_transactions": materialize(wh.lookup_fact(transformed(spark, tables_dir), types, accounts)),
             "complaints": complaints(spark, tables_dir),
         }
     )

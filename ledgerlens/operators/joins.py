@@ -1,34 +1,44 @@
-"""Materialising small intermediate tables and broadcasting them only when proven small."""
+"""Materialising intermediate tables, and broadcasting derived tables only when proven small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.session import scratch_path
 
-# Largest row count a lookup table may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest row count a derived lookup table may have to be broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once as a Parquet table in a fresh folder under the shared
+    checkpoint folder, and read it back, cutting its lineage.
 
-    Used for small derived tables (per-group statistics, offsets, dimensions)
-    that several later stages read, so they are neither recomputed nor
-    re-sampled, and so their exact size can be checked cheaply.
+    Used for derived tables that several later stages read (per-group
+    statistics, offsets, the numbered ledger), so they are neither recomputed
+    nor re-sampled, their exact size is cheap to check, and the planner sees
+    their real size. A written table survives the loss of executors.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """Materialise ``df`` and return it with a broadcast hint only if it has at
-    most ``max_rows`` rows; beyond that it is returned unhinted so the join
-    shuffles (and AQE may still pick a strategy from measured sizes).
+    """Compute a derived table once and decide its join strategy from its size.
 
-    Returns the (possibly hinted) frame and its row count.
+    At most ``max_rows + 1`` rows are fetched in one job. Within the bound the
+    rows become a local table with a broadcast hint: a broadcast ships the
+    same rows through the driver to every task anyway. Beyond it the table is
+    written to the shared folder and returned unhinted, so joins shuffle (and
+    AQE may still choose from measured sizes).
+
+    Returns the table and its row count (``max_rows + 1`` meaning "more").
     """
-    small = materialize(df)
-    rows = small.count()
-    return (F.broadcast(small) if rows <= max_rows else small), rows
+    rows = df.take(max_rows + 1)
+    if len(rows) <= max_rows:
+        local = df.sparkSession.createDataFrame(rows, df.schema)
+        return F.broadcast(local), len(rows)
+    return materialize(df), len(rows)

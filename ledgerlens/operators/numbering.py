@@ -49,9 +49,10 @@ def number_rows_by_key(
     Identical rows (copies) are first collapsed with a count, using map-side
     partial aggregation, so even a group of copies holding a large share of the
     table never lands whole in one sort. Distinct rows fall in blocks of
-    ``block_size`` consecutive key values; a window per block gives each row the
-    number of copies before it, and block offsets complete the id. Copies are
-    then generated back, in parallel chunks when a group is very large.
+    consecutive key values (sized for about ``block_size`` rows, and at least
+    four blocks per core); a window per block gives each row the number of
+    copies before it, and block offsets complete the id. Copies are then
+    generated back, in parallel chunks when a group is very large.
 
     The result is deterministic: ids do not depend on partitioning or on
     recomputation. The key should be dense (as line numbers are) for balanced
@@ -59,11 +60,19 @@ def number_rows_by_key(
     """
     cols = df.columns
     others = [c for c in cols if c != key]
-    block = F.floor(F.col(key) / F.lit(float(block_size))).cast("long")
+    spark = df.sparkSession
+    # Block width from the key's span: about ``block_size`` rows per block and
+    # at least a few blocks per core, so the per-block windows run in parallel.
+    lo, hi, n = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
+    if n == 0 or lo is None:
+        return df.select(F.lit(None).cast("long").alias(id_col), *cols).where(F.lit(False))
+    target_blocks = max(4 * spark.sparkContext.defaultParallelism, -(-n // block_size))
+    width = max(1, -(-(hi - lo + 1) // target_blocks))
+    block = F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("long")
 
     # Rows per block, including copies: a narrow aggregation of one column.
     block_rows = df.select(block.alias("_block")).groupBy("_block").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets, n_blocks = bounded_broadcast(_offsets(block_rows, "_block", "_rows", "_block_start"))
+    offsets, _ = bounded_broadcast(_offsets(block_rows, "_block", "_rows", "_block_start"))
     max_block_rows = offsets.agg(F.max("_rows")).first()[0] or 0
 
     distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_block", block)
