@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +28,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def fetch_bounded(df: DataFrame, max_rows: int) -> list | None:
+    """The rows of ``df`` if there are at most ``max_rows``, else None.
+
+    Partitions are streamed to the driver one at a time and reading stops at
+    row ``max_rows + 1``, so a table over the bound costs the driver no more
+    than the bound.
+    """
+    rows = list(islice(df.toLocalIterator(), max_rows + 1))
+    return rows if len(rows) <= max_rows else None
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
     """Compute a derived table once and decide its join strategy from its size.
 
-    At most ``max_rows + 1`` rows are fetched in one job. Within the bound the
+    At most ``max_rows + 1`` rows are fetched (:func:`fetch_bounded`). Within the bound the
     rows become a local table with a broadcast hint: a broadcast ships the
     same rows through the driver to every task anyway. Beyond it the table is
     written to the shared folder and returned unhinted, so joins shuffle (and
@@ -37,8 +50,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
     Returns the table and its row count (``max_rows + 1`` meaning "more").
     """
-    rows = df.take(max_rows + 1)
-    if len(rows) <= max_rows:
+    rows = fetch_bounded(df, max_rows)
+    if rows is not None:
         local = df.sparkSession.createDataFrame(rows, df.schema)
         return F.broadcast(local), len(rows)
-    return materialize(df), len(rows)
+    return materialize(df), max_rows + 1

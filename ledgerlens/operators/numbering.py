@@ -120,8 +120,8 @@ def number_distinct_sorted(
 ) -> DataFrame:
     """Number the distinct non-null values of ``keys[key]`` 1..k in ascending order.
 
-    Range-partitions and sorts the values, tags each with its partition and
-    position, and materialises that (range bounds are sampled, so recomputing
+    The values are range-partitioned and sorted, each is tagged with its
+    partition and position, and that is materialised (range bounds are sampled, so recomputing
     could move them). Per-partition counts (at most ``num_partitions`` rows)
     become offsets, broadcast back. No step holds more than one range
     partition. Returns ``(id_col, key)``.

@@ -53,9 +53,16 @@ def test_row_numbers_split_a_huge_group_of_copies(spark, monkeypatch):
 
 
 def test_distinct_values_numbered_in_code_point_order(spark):
-    senders = spark.createDataFrame([("B",), ("A",), ("A",), (None,), ("b",), (" A",)], "name string")
+    senders = spark.createDataFrame([("B",), ("A",), ("A",), (None,), ("b",), (" A",), ("é",), ("z",)], "name string")
     out = number_distinct_sorted(senders, "name", "id", num_partitions=3).orderBy("id").collect()
-    assert [(r["id"], r["name"]) for r in out] == [(1, " A"), (2, "A"), (3, "B"), (4, "b")]
+    assert [(r["id"], r["name"]) for r in out] == [(1, " A"), (2, "A"), (3, "B"), (4, "b"), (5, "z"), (6, "é")]
+
+
+def test_distributed_numbering_is_gap_free(spark):
+    names = spark.createDataFrame([(f"C{i * 7919 % 10007}",) for i in range(5000)], "name string").repartition(6)
+    out = number_distinct_sorted(names, "name", "id", num_partitions=5).orderBy("id").collect()
+    expected = sorted({f"C{i * 7919 % 10007}" for i in range(5000)})
+    assert [r["name"] for r in out] == expected and [r["id"] for r in out] == list(range(1, len(expected) + 1))
 
 
 def test_exact_quantiles_match_numpy_with_ties_and_groups(spark):
