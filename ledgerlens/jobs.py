@@ -21,7 +21,7 @@ from ledgerlens.plans import transactions as tx
 from ledgerlens.plans import warehouse as wh
 from ledgerlens.plans.ledger import ledger_rows, transform_transactions as _transform
 from ledgerlens.plans.load import load_warehouse as _load_warehouse
-from ledgerlens.session import scratch_path
+from ledgerlens.session import concurrently, scratch_path
 from ledgerlens.sources.common import read_table, write_parquet
 from ledgerlens.sources.complaints import complaints_table as _complaints_table
 from ledgerlens.sources.complaints import ingest_complaints as _ingest_complaints
@@ -74,7 +74,18 @@ def macro_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dims(spark: SparkSession, tables_dir: str, rows: DataFrame):
-    return wh.dim_transaction_type(rows), wh.dim_account(rows), wh.dim_time(rows)
+    return tuple(concurrently(lambda: wh.dim_transaction_type(rows), lambda: wh.dim_account(rows), lambda: wh.dim_time(rows)))
+
+
+def _transformed_and_dims(spark: SparkSession, tables_dir: str):
+    """The numbered ledger and the three dimensions, built side by side."""
+    base = ledger(spark, tables_dir)
+    return concurrently(
+        lambda: transformed(spark, tables_dir),
+        lambda: wh.dim_transaction_type(base),
+        lambda: wh.dim_account(base),
+        lambda: wh.dim_time(base),
+    )
 
 
 # ---- ingest and transform ---------------------------------------------------
@@ -114,9 +125,8 @@ def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = transformed(spark, tables_dir)
-    base = ledger(spark, tables_dir)
-    return wh.fact_transactions(rows, wh.dim_transaction_type(base), wh.dim_account(base))
+    rows, types, accounts, _ = _transformed_and_dims(spark, tables_dir)
+    return wh.fact_transactions(rows, types, accounts)
 
 
 def complaints_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,21 +170,18 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_gate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = ledger(spark, tables_dir)
-    return qc.quality_gate_report(
-        transformed(spark, tables_dir), raw_transactions(spark, tables_dir), *_dims(spark, tables_dir, base)
-    )
+    rows, types, accounts, times = _transformed_and_dims(spark, tables_dir)
+    return qc.quality_gate_report(rows, raw_transactions(spark, tables_dir), types, accounts, times)
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = ledger(spark, tables_dir)
-    types, accounts, times = _dims(spark, tables_dir, base)
+    rows, types, accounts, times = _transformed_and_dims(spark, tables_dir)
     return qc.check_constraints(
         {
             "dim_transaction_type": types,
             "dim_account": accounts,
             "dim_time": times,
-            "fact_transactions": materialize(wh.lookup_fact(transformed(spark, tables_dir), types, accounts)),
+            "fact_transactions": materialize(wh.lookup_fact(rows, types, accounts)),
             "complaints": complaints(spark, tables_dir),
         }
     )

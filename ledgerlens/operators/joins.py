@@ -35,7 +35,7 @@ def fetch_bounded(df: DataFrame, max_rows: int) -> list | None:
     row ``max_rows + 1``, so a table over the bound costs the driver no more
     than the bound.
     """
-    rows = list(islice(df.toLocalIterator(), max_rows + 1))
+    rows = list(islice(df.toLocalIterator(prefetchPartitions=True), max_rows + 1))
     return rows if len(rows) <= max_rows else None
 
 

@@ -13,6 +13,7 @@ from ledgerlens.functions.ledger import is_true, percent, sim_day
 from ledgerlens.operators.joins import bounded_broadcast, materialize
 from ledgerlens.operators.quantiles import approx_quantiles, exact_quantiles, global_exact_quantiles
 from ledgerlens.plans.transactions import DISTRIBUTION_TYPES, GRID_POINTS
+from ledgerlens.session import concurrently
 
 # Drain-percentile levels: (label, probability).
 DRAIN_LEVELS = [("75th", 0.75), ("90th", 0.90), ("95th", 0.95), ("99th", 0.99)]
@@ -355,8 +356,11 @@ def log_amount_kde(sample: DataFrame, points: int = GRID_POINTS) -> DataFrame:
 
 
 def fraud_summary(ledger: DataFrame) -> DataFrame:
-    """Long report (section, metric, value) of the fraud analyses."""
-    parts: list[DataFrame] = []
+    """Long report (section, metric, value) of the fraud analyses.
+
+    The parts are independent, so they are built from separate driver threads
+    and their preparatory jobs (quantile brackets, cutoffs) run side by side.
+    """
 
     def long(frame: DataFrame, section: str, metrics: list[tuple[str, str]]) -> DataFrame:
         stacked = F.explode(
@@ -369,46 +373,52 @@ def fraud_summary(ledger: DataFrame) -> DataFrame:
         )
         return frame.select(stacked.alias("_m")).select("_m.*")
 
-    parts.append(
-        long(
+    def overall() -> DataFrame:
+        return long(
             overall_fraud_rate(ledger),
             "overall",
             [("fraud_rate_pct", "fraud_rate"), ("fraud_transactions", "fraud_transactions"), ("total_transactions", "total_transactions")],
         )
-    )
-    parts.append(
-        fraud_rate_by_type(ledger).select(
+
+    def by_type() -> DataFrame:
+        return fraud_rate_by_type(ledger).select(
             F.lit("fraud_by_type").alias("section"), F.col("type_name").alias("metric"), F.col("fraud_rate").cast("double").alias("value")
         )
-    )
-    stats = amount_statistics(ledger)
-    for col, suffix in [("mean_amount", "mean"), ("median_amount", "median"), ("p95_amount", "p95")]:
-        parts.append(
-            stats.select(
-                F.lit("amount").alias("section"),
-                F.concat(F.col("group_name"), F.lit(f"_{suffix}")).alias("metric"),
-                F.col(col).cast("double").alias("value"),
-            )
+
+    def amounts() -> DataFrame:
+        stats = amount_statistics(ledger)
+        return reduce(
+            lambda a, b: a.unionByName(b),
+            [
+                stats.select(
+                    F.lit("amount").alias("section"),
+                    F.concat(F.col("group_name"), F.lit(f"_{suffix}")).alias("metric"),
+                    F.col(col).cast("double").alias("value"),
+                )
+                for col, suffix in [("mean_amount", "mean"), ("median_amount", "median"), ("p95_amount", "p95")]
+            ],
         )
-    parts.append(
-        long(
+
+    def zero_balance() -> DataFrame:
+        return long(
             zero_balance_rates(ledger),
             "zero_balance",
             [("pct_fraud_sender_zero", "pct_sender_zero"), ("pct_fraud_receiver_zero", "pct_receiver_zero")],
         )
-    )
-    parts.append(
-        fraud_by_drain_percentile(ledger).select(
+
+    def conditional() -> DataFrame:
+        return fraud_by_drain_percentile(ledger).select(
             F.lit("conditional").alias("section"),
             F.concat(F.lit("P(fraud|drain>"), F.col("level_name"), F.lit(")")).alias("metric"),
             F.col("fraud_probability").cast("double").alias("value"),
         )
-    )
-    parts.append(
-        long(
+
+    def bayes() -> DataFrame:
+        return long(
             rule_posterior(ledger),
             "bayes",
             [("p_fraud", "p_fraud"), ("p_r01_given_fraud", "p_r01_given_fraud"), ("p_r01", "p_r01"), ("p_fraud_given_r01", "p_fraud_given_r01")],
         )
-    )
+
+    parts = concurrently(overall, by_type, amounts, zero_balance, conditional, bayes)
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +66,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, never-reused path under the checkpoint folder for one run."""
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def concurrently(*builders: Callable[[], Any], max_threads: int = 8) -> list[Any]:
+    """Run independent builders from separate driver threads and return their
+    results in order.
+
+    Builders that start Spark jobs (materialising a table, fetching a small
+    result) then have their jobs scheduled side by side instead of one after
+    another; the first exception is re-raised.
+    """
+    if len(builders) <= 1:
+        return [b() for b in builders]
+    with ThreadPoolExecutor(max_workers=min(max_threads, len(builders))) as pool:
+        futures = [pool.submit(b) for b in builders]
+        return [f.result() for f in futures]
