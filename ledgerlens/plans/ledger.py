@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlens.functions.ledger import balance_drain, flag_to_bool, log_amount
 from ledgerlens.operators.numbering import DEFAULT_BLOCK_SIZE, number_rows_by_key

@@ -89,7 +89,8 @@ def correlation_stats(pairs: DataFrame, label: str = "correlation") -> DataFrame
     """Pearson and Spearman correlations with two-sided p-values, and the
     least-squares fit of y on x, per ``label`` over rows (label, x, y).
 
-    Rows with a null x or y are left out. Division by zero gives null.
+    Rows with a null x or y are left out. With fewer than three rows, or a
+    constant column, the statistics are null.
     """
     clean = pairs.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     ranked = clean.select(label, "x", "y", _average_rank("x", label).alias("rx"), _average_rank("y", label).alias("ry"))
@@ -97,11 +98,12 @@ def correlation_stats(pairs: DataFrame, label: str = "correlation") -> DataFrame
     def corr(a: str, b: str) -> Column:
         return F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
 
+    enough = F.count(F.lit(1)) >= 3
     agg = ranked.groupBy(label).agg(
         F.count(F.lit(1)).alias("_n"),
-        corr("x", "y").alias("pearson_r"),
-        corr("rx", "ry").alias("spearman_r"),
-        F.try_divide(F.covar_samp("x", "y"), F.var_samp("x")).alias("ols_slope"),
+        F.when(enough, corr("x", "y")).alias("pearson_r"),
+        F.when(enough, corr("rx", "ry")).alias("spearman_r"),
+        F.when(enough, F.try_divide(F.covar_samp("x", "y"), F.var_samp("x"))).alias("ols_slope"),
         F.avg("x").alias("_mx"),
         F.avg("y").alias("_my"),
     )

@@ -46,8 +46,7 @@ def series_with_counts(observations: DataFrame, series_ids: Sequence[str]) -> Da
     return (
         observations.where(F.col("series_id").isin(list(series_ids)))
         .groupBy("series_id", "obs_date")
-        .agg(F.count(F.lit(1)).alias("rows"), F.max("value").alias("value"), F.min("value").alias("min_value"),
-             F.count("value").alias("values"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.max("value").alias("value"))
     )
 
 

@@ -201,3 +201,13 @@ def test_months_by_position_and_missing_macro_fails(spark):
 def test_spearman_with_ties(spark):
     pairs = spark.createDataFrame([("t", float(x), float(y)) for x, y in zip([1, 2, 2, 3, 9], [2, 1, 5, 5, 4])], "correlation string, x double, y double")
     assert mc.correlation_stats(pairs).first()["spearman_r"] == pytest.approx(0.394737, abs=1e-6)
+
+
+def test_correlations_need_three_rows_and_spread(spark):
+    pairs = spark.createDataFrame(
+        [("two", 1.0, 2.0), ("two", 2.0, 3.0), ("flat", 1.0, 5.0), ("flat", 1.0, 6.0), ("flat", 1.0, 7.0)],
+        "correlation string, x double, y double",
+    )
+    got = {r["correlation"]: r for r in mc.correlation_stats(pairs).collect()}
+    for label in ("two", "flat"):
+        assert got[label]["pearson_r"] is None and got[label]["ols_slope"] is None and got[label]["pearson_p"] is None

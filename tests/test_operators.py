@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.functions.ledger import hour_of_day, sim_day, sim_month, sim_week
 from ledgerlens.functions.stats import t_test_p_values
