@@ -385,3 +385,168 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = RefreshInputs(f"{d}/{TRANSACTIONS}.parquet", f"{d}/{COMPLAINTS}.parquet", f"{d}/{MACRO}.parquet", macro_is_folder=False)
     result = _refresh_all(spark, inputs, scratch_path(spark, "refresh"), raise_on_failure=False)
     return result.log(spark)
+
+
+# ---- building blocks as jobs ------------------------------------------------
+
+
+def require_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each required column of both raw inputs: whether it is present and
+    how many rows fill it (schema check first, then one counting pass each)."""
+    from pyspark.sql import functions as F
+
+    from ledgerlens.schemas import COMPLAINT_COLUMNS, TRANSACTION_REQUIRED
+
+    parts = []
+    for source, df, required in [
+        (TRANSACTIONS, raw_transactions(spark, tables_dir), TRANSACTION_REQUIRED),
+        (COMPLAINTS, complaint_feed(spark, tables_dir), COMPLAINT_COLUMNS),
+    ]:
+        present = [c for c in required if c in df.columns]
+        counts = df.agg(*[F.count(F.col(c)).alias(c) for c in present]) if present else None
+        stacked = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(order).alias("column_order"),
+                        F.lit(c).alias("column_name"),
+                        F.lit(c in present).alias("present"),
+                        (F.col(f"`{c}`") if c in present else F.lit(None)).cast("long").alias("non_null_rows"),
+                    )
+                    for order, c in enumerate(required, start=1)
+                ]
+            )
+        )
+        base = counts if counts is not None else spark.range(1)
+        parts.append(base.select(F.lit(source).alias("source"), stacked.alias("_c")).select("source", "_c.*"))
+    return parts[0].unionByName(parts[1])
+
+
+def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows read and rows kept by the transaction and complaint ingests, counted
+    while they write."""
+    tx_counts = _ingest_transactions(raw_transactions(spark, tables_dir), scratch_path(spark, "staged-transactions"))
+    cp_counts = _ingest_complaints(complaint_feed(spark, tables_dir), scratch_path(spark, "staged-complaints"))
+    return spark.createDataFrame(
+        [(TRANSACTIONS, tx_counts.rows_read, tx_counts.rows_written), (COMPLAINTS, cp_counts.rows_read, cp_counts.rows_kept)],
+        "source string, rows_read long, rows_kept long",
+    )
+
+
+def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger rows written to a fresh Parquet table and read back."""
+    out = scratch_path(spark, "ledger")
+    write_parquet(ledger(spark, tables_dir), out)
+    return spark.read.parquet(out)
+
+
+def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged transaction table as a later stage scans it: the projection
+    the ledger needs, with filters and column pruning pushed into the scan."""
+    out = scratch_path(spark, "staged-transactions")
+    _ingest_transactions(raw_transactions(spark, tables_dir), out)
+    return ledger_rows(spark.read.parquet(out))
+
+
+def csv_report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A report written as headered CSV and read back as text."""
+    from ledgerlens.sources.common import read_source, write_csv_report
+
+    out = scratch_path(spark, "fraud-rate-report")
+    write_csv_report(fr.fraud_rate_by_type(ledger(spark, tables_dir)), out)
+    return read_source(spark, out, fmt="csv")
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the warehouse tables as built (before the gate) and the four
+    views; return each name with its row count queried through SQL."""
+    from ledgerlens.plans.load import VIEW_NAMES
+    from ledgerlens.plans.load import register_views as _register
+
+    rows, types, accounts, times = _transformed_and_dims(spark, tables_dir)
+    tables = {
+        "dim_transaction_type": types,
+        "dim_account": accounts,
+        "dim_time": times,
+        "fact_transactions": wh.fact_transactions(rows, types, accounts),
+        "complaints": complaints(spark, tables_dir),
+    }
+    _register(spark, tables)
+    names = list(tables) + VIEW_NAMES
+    query = " UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in names)
+    return spark.sql(query)
+
+
+def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows with boolean flags and an integer step."""
+    from pyspark.sql import functions as F
+
+    rows = staged(spark, tables_dir)
+    return rows.select(
+        *[c for c in rows.columns if c not in ("step", "is_fraud", "is_flagged_fraud")],
+        F.col("step").cast("int").alias("step"),
+        F.col("is_fraud").cast("boolean").alias("is_fraud"),
+        F.col("is_flagged_fraud").cast("boolean").alias("is_flagged_fraud"),
+    )
+
+
+def derive_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows with balance drain and log amount."""
+    return ledger(spark, tables_dir)
+
+
+def assign_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gap-free id of every line, with its line number."""
+    return transformed(spark, tables_dir).select("transaction_id", "source_row")
+
+
+def filter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaint rows of the two analysed products (exact text)."""
+    return staged_complaints(spark, tables_dir)
+
+
+def reconcile_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source rows against fact rows (rows whose lookups all match); the load
+    requires them to be equal."""
+    from pyspark.sql import functions as F
+
+    rows, types, accounts, _ = _transformed_and_dims(spark, tables_dir)
+    looked_up = wh.lookup_fact(rows, types, accounts)
+    matched = F.col("transaction_type_id").isNotNull() & F.col("sender_account_id").isNotNull() & F.col("receiver_account_id").isNotNull()
+    return looked_up.agg(F.count(F.lit(1)).alias("source_rows"), F.count_if(matched).alias("fact_rows")).select(
+        "source_rows", "fact_rows", (F.col("source_rows") == F.col("fact_rows")).alias("reconciled")
+    )
+
+
+def top_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cp.top_issues(staged_complaints(spark, tables_dir))
+
+
+def spikes_with_macro(spark: SparkSession, tables_dir: str) -> DataFrame:
+    spikes = cp.spike_months(cp.monthly_complaints(complaints(spark, tables_dir)))
+    return cp.spikes_with_macro(spikes, macro_observations(spark, tables_dir))
+
+
+def fraud_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fr.fraud_summary(ledger(spark, tables_dir))
+
+
+def macro_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mc.macro_correlations(volume_with_macro(spark, tables_dir))
+
+
+def periods_to_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each simulated day's calendar month, assigned by position."""
+    return volume_with_macro(spark, tables_dir).select("month_number", "month")
+
+
+def pearson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return macro_correlations(spark, tables_dir).select("correlation", "pearson_r", "pearson_p")
+
+
+def spearman(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return macro_correlations(spark, tables_dir).select("correlation", "spearman_r", "spearman_p")
+
+
+def ols_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return macro_correlations(spark, tables_dir).select("correlation", "ols_slope", "ols_intercept", "r_squared")

@@ -20,8 +20,11 @@ def test_matches_reference_sql(spark, data_root, name):
     assert not problems, problems
 
 
-@pytest.mark.parametrize("name", ["fraud_rate_by_type", "dim_account", "transform_transactions", "amount_statistics",
-                                  "fraud_by_drain_percentile", "spike_months", "check_foreign_keys", "complaints_table"])
+# A repeated macro month must fail the calendar join on the irregular copy.
+FAIL_ON_IRREGULAR = {"volume_with_macro", "periods_to_months"}
+
+
+@pytest.mark.parametrize("name", [n for n in NAMES if n not in FAIL_ON_IRREGULAR])
 def test_matches_reference_sql_on_irregular_rows(spark, data_root, name):
     """The small irregular copy has nulls, repeated rows and repeated keys."""
     tables = data_root.rstrip("/") + "/odd"
@@ -29,3 +32,11 @@ def test_matches_reference_sql_on_irregular_rows(spark, data_root, name):
     df = getattr(jobs, name)(spark, tables)
     problems = compare(df.collect(), df.columns, cols, expected, rel=1e-7, abs_tol=1e-7)
     assert not problems, problems
+
+
+@pytest.mark.parametrize("name", sorted(FAIL_ON_IRREGULAR))
+def test_repeated_macro_month_fails_the_calendar_join(spark, data_root, name):
+    from ledgerlens.plans.macro import MacroDataError
+
+    with pytest.raises(MacroDataError):
+        getattr(jobs, name)(spark, data_root.rstrip("/") + "/odd").collect()
