@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     ref.add_argument("--complaints", required=True)
     ref.add_argument("--macro", required=True, help="folder of <SERIES>.csv files, or a Parquet long table with --macro-table")
     ref.add_argument("--macro-table", action="store_true")
+    ref.add_argument("--format", choices=["csv", "parquet"], help="format of the transaction and complaint inputs")
     ref.add_argument("--out", required=True)
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
@@ -43,7 +44,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     from ledgerlens.plans.refresh import RefreshFailed, RefreshInputs, refresh_all
 
-    inputs = RefreshInputs(args.transactions, args.complaints, args.macro, macro_is_folder=not args.macro_table)
+    inputs = RefreshInputs(
+        args.transactions, args.complaints, args.macro, macro_is_folder=not args.macro_table,
+        transactions_format=args.format, complaints_format=args.format,
+    )
     try:
         result = refresh_all(spark, inputs, args.out)
     except RefreshFailed as failed:

@@ -32,16 +32,18 @@ LOG_SCHEMA = T.StructType(
 class RefreshInputs:
     """Where the landed inputs are.
 
-    ``transactions`` and ``complaints`` are files or folders (Parquet, or
-    headered CSV when the path ends in ``.csv``). ``macro`` is either a
-    folder of per-series CSV files or a Parquet long table
-    (series_id, obs_date, value).
+    ``transactions`` and ``complaints`` are files or folders; their format is
+    ``"parquet"`` or ``"csv"`` (headered), by default CSV when the path ends in
+    ``.csv``. ``macro`` is either a folder of per-series CSV files or a Parquet
+    long table (series_id, obs_date, value).
     """
 
     transactions: str
     complaints: str
     macro: str
     macro_is_folder: bool = True
+    transactions_format: str | None = None
+    complaints_format: str | None = None
 
 
 @dataclass
@@ -81,11 +83,12 @@ def refresh_all(spark: SparkSession, inputs: RefreshInputs, out_dir: str, raise_
         return "loaded"
 
     def tx_ingest() -> str:
-        c = ingest_transactions(read_source(spark, inputs.transactions), paths["staged_tx"])
+        c = ingest_transactions(read_source(spark, inputs.transactions, inputs.transactions_format), paths["staged_tx"])
         return f"rows_read={c.rows_read} rows_written={c.rows_written}"
 
     def cp_ingest() -> str:
-        c = ingest_complaints(read_source(spark, inputs.complaints, multi_line=True), paths["staged_cp"])
+        raw = read_source(spark, inputs.complaints, inputs.complaints_format, multi_line=True)
+        c = ingest_complaints(raw, paths["staged_cp"])
         return f"rows_read={c.rows_read} rows_kept={c.rows_kept}"
 
     def transform() -> str:
@@ -93,9 +96,11 @@ def refresh_all(spark: SparkSession, inputs: RefreshInputs, out_dir: str, raise_
         return "written"
 
     def load() -> str:
+        # The gate's raw-row checks read the typed staged rows under raw names.
+        typed_raw = spark.read.parquet(paths["staged_tx"]).withColumnsRenamed({"is_fraud": "isFraud"})
         load_warehouse(
             spark,
-            read_source(spark, inputs.transactions),
+            typed_raw,
             spark.read.parquet(paths["transformed"]),
             complaints_table(spark.read.parquet(paths["staged_cp"])),
             paths["warehouse"],

@@ -126,3 +126,27 @@ def test_stream_ingest_and_counts_survive_restarts(spark, data_root, scratch):
     types = {r["type_name"]: r["total_transactions"] for r in sj.fraud_rate_from_counts(spark, out_types).collect()}
     expected_types = {r["type"]: r["count"] for r in raw.where(F.col("type").isNotNull()).groupBy("type").count().collect()}
     assert types == expected_types
+
+
+def test_refresh_from_landed_csv_files_runs_every_step(spark, data_root, scratch):
+    from ledgerlens.plans.refresh import RefreshInputs, refresh_all
+
+    raw, feed = _clean_inputs(spark, f"{data_root}/sf0.001")
+    tx_csv, cp_csv, macro_dir = (os.path.join(scratch, n) for n in ("tx_csv", "cp_csv", "macro"))
+    raw.coalesce(1).write.option("header", True).csv(tx_csv)
+    renames = {"complaint_id": "Complaint ID", "date_received": "Date received", "product": "Product", "sub_product": "Sub-product",
+               "issue": "Issue", "company": "Company", "state": "State", "company_response": "Company response to consumer"}
+    feed.withColumnsRenamed(renames).coalesce(1).write.option("header", True).option("escape", '"').csv(cp_csv)
+    obs = spark.read.parquet(f"{data_root}/sf0.001/macro_obs.parquet").dropDuplicates(["series_id", "obs_date"])
+    os.makedirs(macro_dir)
+    for sid in ("CPIAUCSL", "UNRATE", "DEXUSEU"):
+        rows = obs.where(F.col("series_id") == sid).orderBy("obs_date").collect()
+        with open(os.path.join(macro_dir, f"{sid}.csv"), "w") as fh:
+            fh.write(",value\n" + "".join(f"{r['obs_date']},{'' if r['value'] is None else r['value']}\n" for r in rows))
+    inputs = RefreshInputs(tx_csv, cp_csv, macro_dir, transactions_format="csv", complaints_format="csv")
+    result = refresh_all(spark, inputs, os.path.join(scratch, "out"))
+    assert [s[2] for s in result.steps] == ["done"] * 9, result.steps
+    fact = spark.read.parquet(os.path.join(scratch, "out", "warehouse", "fact_transactions"))
+    assert fact.count() == raw.count()
+    summary = spark.read.option("header", True).csv(os.path.join(scratch, "out", "reports", "fraud_summary"))
+    assert summary.where(F.col("metric") == "total_transactions").first()["value"] == str(float(raw.count()))
