@@ -1,15 +1,15 @@
-"""Statistical expressions: moment corrections and Student's t tail probability."""
+"""Statistical expressions: moment corrections and Student's t tail probability.
+
+The NumPy functions compute the same tail probability outside Spark (used to
+check the Spark expression)."""
 
 from __future__ import annotations
 
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 
 def corrected_skewness(g1: Column, n: Column) -> Column:
@@ -101,11 +101,37 @@ def t_test_p_values(r: np.ndarray, n: np.ndarray) -> np.ndarray:
     return p
 
 
-@pandas_udf(T.DoubleType())
-def _t_test_p_udf(r: pd.Series, n: pd.Series) -> pd.Series:
-    return pd.Series(t_test_p_values(r.to_numpy(dtype=float, na_value=np.nan), n.to_numpy(dtype=float, na_value=np.nan)))
-
-
 def correlation_p_value(r: Column, n: Column) -> Column:
-    """Two-sided p-value of a sample correlation; applied to aggregated rows only."""
-    return F.when(r.isNotNull() & (n >= 3), _t_test_p_udf(r.cast("double"), n.cast("double")))
+    """Two-sided p-value of a sample correlation r over n pairs, in Spark SQL.
+
+    Student's t with integer nu = n - 2 degrees of freedom has a finite series
+    (Abramowitz and Stegun 26.7.3-4). With a = |r|, c = 1 - r^2, o = nu mod 2,
+    u_0 = 1, u_j = u_(j-1) c (2j - 1 + o) / (2j + o) and S the sum of u_j for
+    j = 0 .. nu div 2 - 1: for even nu, p = 1 - a S; for odd nu,
+    p = 1 - (2/pi)(asin a + a sqrt(c) S), with S = 0 when nu = 1.
+    The series runs JVM-side with cost linear in n; it is applied to
+    aggregated rows only. Null for n < 3 or a null r.
+    """
+    nu = (n - 2).cast("long")
+    a = F.abs(r).cast("double")
+    c = F.greatest(F.lit(0.0), F.lit(1.0) - r * r)
+    odd = (nu % 2).cast("double")
+    terms = (F.floor(nu / 2) - 1).cast("int")
+
+    def step(acc: Column, j: Column) -> Column:
+        jd = j.cast("double")
+        u = acc["u"] * c * (2 * jd - 1 + odd) / (2 * jd + odd)
+        return F.struct(u.alias("u"), (acc["s"] + u).alias("s"))
+
+    series = F.aggregate(
+        F.sequence(F.lit(1), F.greatest(terms, F.lit(1))),
+        F.struct(F.lit(1.0).alias("u"), F.lit(1.0).alias("s")),
+        step,
+        lambda acc: acc["s"],
+    )
+    total = F.when(terms >= 1, series).otherwise(F.lit(1.0))
+    even_p = F.lit(1.0) - a * total
+    odd_total = F.when(nu == 1, F.lit(0.0)).otherwise(total)
+    odd_p = F.lit(1.0) - F.lit(2.0 / math.pi) * (F.asin(a) + a * F.sqrt(c) * odd_total)
+    p = F.when(odd == 0, even_p).otherwise(odd_p)
+    return F.when(r.isNotNull() & (n >= 3), F.least(F.lit(1.0), F.greatest(F.lit(0.0), p)))

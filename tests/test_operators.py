@@ -108,3 +108,20 @@ def test_student_t_p_values():
     assert p[2] == pytest.approx(0.0008074343598524561, rel=1e-9)
     assert p[3] == pytest.approx(0.17896710432420623, rel=1e-9)
     assert math.isnan(t_test_p_values(np.array([0.3]), np.array([2]))[0])
+
+
+def test_spark_p_values_equal_numpy_series(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.functions.stats import correlation_p_value
+
+    cases = [(0.5, 3), (0.5, 4), (-0.5703823311308416, 31), (-0.4942030471732976, 31), (-0.24777748217800236, 31),
+             (-0.36150402884426047, 31), (0.01, 1000), (0.9, 5), (1.0, 10), (0.0, 7), (0.3, 2), (None, 10), (0.2, 100001)]
+    df = spark.createDataFrame(cases, "r double, n long")
+    got = df.select(correlation_p_value(F.col("r"), F.col("n")).alias("p")).collect()
+    want = t_test_p_values(np.array([c[0] if c[0] is not None else np.nan for c in cases]), np.array([c[1] for c in cases]))
+    for (r, n), row, w in zip(cases, got, want):
+        if r is None or n < 3:
+            assert row["p"] is None
+        else:
+            assert row["p"] == pytest.approx(w, rel=1e-9, abs=1e-12), (r, n)

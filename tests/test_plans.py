@@ -14,18 +14,14 @@ def executed_plan(df) -> str:
 @pytest.mark.parametrize(
     "name",
     ["daily_volume", "fraud_rate_by_type", "transform_transactions", "fact_transactions", "amount_statistics",
-     "fraud_by_drain_percentile", "log_amount_kde", "balance_drain_histogram", "check_foreign_keys", "spike_months"],
+     "fraud_by_drain_percentile", "log_amount_kde", "balance_drain_histogram", "check_foreign_keys", "spike_months",
+     "macro_correlations", "fraud_summary", "z_score_box_stats"],
 )
 def test_no_python_in_row_plans(spark, data_root, name):
     plan = executed_plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
-def test_macro_join_has_no_python(spark, data_root):
-    plan = executed_plan(jobs.volume_with_macro(spark, f"{data_root}/sf0.001"))
-    assert not any(node in plan for node in PYTHON_NODES)
-
-
 def test_scans_read_only_needed_columns_and_push_filters(spark, data_root):
     plan = executed_plan(jobs.log_amounts_by_type(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<type:string,amount:double>" in plan
