@@ -78,13 +78,14 @@ def _dims(spark: SparkSession, tables_dir: str, rows: DataFrame):
 
 
 def _transformed_and_dims(spark: SparkSession, tables_dir: str):
-    """The numbered ledger and the three dimensions, built side by side."""
+    """The numbered ledger and the three dimensions, built side by side and
+    written once, as the warehouse build writes them."""
     base = ledger(spark, tables_dir)
     return concurrently(
         lambda: transformed(spark, tables_dir),
-        lambda: wh.dim_transaction_type(base),
-        lambda: wh.dim_account(base),
-        lambda: wh.dim_time(base),
+        lambda: materialize(wh.dim_transaction_type(base)),
+        lambda: materialize(wh.dim_account(base)),
+        lambda: materialize(wh.dim_time(base)),
     )
 
 

@@ -46,13 +46,14 @@ def number_rows_by_key(
 ) -> DataFrame:
     """Add ``id_col`` numbering all rows 1..N in ascending ``key`` order.
 
-    Identical rows (copies) are first collapsed with a count, using map-side
-    partial aggregation, so even a group of copies holding a large share of the
-    table never lands whole in one sort. Distinct rows fall in blocks of
-    consecutive key values (sized for about ``block_size`` rows, and at least
-    four blocks per core); a window per block gives each row the number of
-    copies before it, and block offsets complete the id. Copies are then
-    generated back, in parallel chunks when a group is very large.
+    Rows fall in blocks of consecutive key values (sized for about
+    ``block_size`` rows, and at least four blocks per core). Row counts per
+    block, a small table, give each block's offset. When every block holds at
+    most a few times ``block_size`` rows, a window per block numbers its rows
+    directly. Otherwise a group of copies may be huge, so identical rows are
+    first collapsed with a map-side-combined count; the window then gives each
+    distinct row the number of copies before it, and copies are generated back
+    in parallel chunks. No group of copies ever lands whole in one sort.
 
     The result is deterministic: ids do not depend on partitioning or on
     recomputation. The key should be dense (as line numbers are) for balanced
@@ -75,10 +76,22 @@ def number_rows_by_key(
     offsets, _ = bounded_broadcast(_offsets(block_rows, "_block", "_rows", "_block_start"))
     max_block_rows = offsets.agg(F.max("_rows")).first()[0] or 0
 
+    in_order = [F.col(key).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in others]]
+    if max_block_rows <= 4 * block_size:
+        # Every block, and so every group of copies, fits one task: number the
+        # rows of each block directly; copies sort next to each other.
+        per_block = Window.partitionBy("_block").orderBy(*in_order)
+        return (
+            df.withColumn("_block", block)
+            .withColumn("_pos", F.row_number().over(per_block))
+            .join(offsets.select("_block", "_block_start"), "_block")
+            .select((F.col("_block_start") + F.col("_pos")).cast("long").alias(id_col), *cols)
+        )
+
+    # Some block is far larger than planned, so a group of copies may be huge:
+    # collapse copies with a map-side-combined count before any sort.
     distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_block", block)
-    in_block = Window.partitionBy("_block").orderBy(
-        F.col(key).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in others]
-    ).rowsBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy("_block").orderBy(*in_order).rowsBetween(Window.unboundedPreceding, -1)
     numbered = (
         distinct_rows.withColumn("_before", F.coalesce(F.sum("_copies").over(in_block), F.lit(0)))
         .join(offsets.select("_block", "_block_start"), "_block")
@@ -91,10 +104,6 @@ def number_rows_by_key(
             (F.col("_first") + F.col("_k")).alias(id_col), *cols
         )
 
-    if max_block_rows <= 4 * block_size:
-        # No group of copies can exceed one block's rows: expand in place.
-        return expand(numbered, F.lit(0).cast("long"), F.col("_copies") - 1)
-
     # A very large group of copies exists: generate its copies in chunks spread
     # over many tasks instead of one.
     numbered = materialize(numbered)

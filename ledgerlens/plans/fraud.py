@@ -278,11 +278,11 @@ def sample_per_type(
     """Up to ``n`` rows per distribution type, uniformly without replacement.
 
     Each row gets a seeded hash of its transaction id as a uniform priority;
-    the sample is the ``min(n, rows)`` smallest priorities of its type. A
-    per-type prefilter keeps only rows whose priority falls below a bound set
-    from the type's size (with a wide margin), so the final top-n window never
-    sees more than about n rows per type; a type whose prefilter comes short
-    is retaken whole. Same seed and input give the same rows on any
+    the sample is the ``min(n, rows)`` smallest priorities of its type. For a
+    type larger than n, a prefilter keeps only rows whose priority falls below
+    a bound set from the type's size (with a wide margin), so the final top-n
+    window never sees more than about n rows per type; a type whose prefilter
+    comes short is retaken whole. Same seed and input give the same rows on any
     partitioning.
     """
     types = types or DISTRIBUTION_TYPES
@@ -299,16 +299,19 @@ def sample_per_type(
         want = n + 10.0 * math.sqrt(n) + 100.0
         return min(1.0, want / size)
 
-    cut = F.lit(1.0)
-    for t, size in sizes.items():
-        cut = F.when(F.col("type_name") == t, F.lit(bound(size))).otherwise(cut)
-    candidates = rows.select("*", priority.alias("_u")).where(F.col("_u") <= cut)
-    kept = materialize(candidates)
-    got = kept.groupBy("type_name").agg(F.count(F.lit(1)).alias("c")).collect()
-    short = [r["type_name"] for r in got if r["c"] < min(n, sizes[r["type_name"]])]
-    if short:
-        retaken = rows.where(F.col("type_name").isin(short)).select("*", priority.alias("_u"))
-        kept = kept.where(~F.col("type_name").isin(short)).unionByName(retaken)
+    bounds = {t: bound(size) for t, size in sizes.items()}
+    kept = rows.select("*", priority.alias("_u"))
+    if any(b < 1.0 for b in bounds.values()):
+        cut = F.lit(1.0)
+        for t, b in bounds.items():
+            cut = F.when(F.col("type_name") == t, F.lit(b)).otherwise(cut)
+        kept = materialize(kept.where(F.col("_u") <= cut))
+        got = kept.groupBy("type_name").agg(F.count(F.lit(1)).alias("c")).collect()
+        short = [r["type_name"] for r in got if r["c"] < min(n, sizes[r["type_name"]])]
+        short += [t for t in sizes if t not in {r["type_name"] for r in got}]
+        if short:
+            retaken = rows.where(F.col("type_name").isin(short)).select("*", priority.alias("_u"))
+            kept = kept.where(~F.col("type_name").isin(short)).unionByName(retaken)
     top = Window.partitionBy("type_name").orderBy("_u", "transaction_id")
     return (
         kept.withColumn("_r", F.row_number().over(top))
