@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) stating what the analyses return.
+"""SQL statements (DuckDB dialect) of what the analyses return.
 
 Each ``<name>.sql`` file states one analysis over the raw tables ``txn_log``,
 ``complaint_feed`` and ``macro_obs``. A first line ``-- with: a, b`` names the
-shared definitions (``_<a>.sql``) it builds on; :func:`reference_sql` places
+shared definitions (``_<a>.sql``) it builds on; :func:`sql_statement` places
 them in front as common table expressions. The tests compare each analysis
 with its SQL run in DuckDB.
 """
@@ -28,7 +28,7 @@ def _deps(text: str) -> list[str]:
     return [d.strip() for d in first[len("-- with:"):].split(",") if d.strip()]
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The complete SQL of analysis ``name``."""
     body = _text(name)
     needed: list[str] = []

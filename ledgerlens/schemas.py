@@ -1,4 +1,4 @@
-"""Column contracts of the raw inputs and the warehouse tables."""
+"""Column definitions of the raw inputs and the warehouse tables."""
 
 from __future__ import annotations
 
@@ -47,8 +47,6 @@ STAGED_TRANSACTION_TYPES = {
     "is_flagged_fraud": T.IntegerType(),
 }
 
-BALANCE_COLUMNS = ["old_balance_org", "new_balance_org", "old_balance_dest", "new_balance_dest"]
-
 # Complaint export: the eight columns kept at ingest, in output order.
 COMPLAINT_COLUMNS = [
     "complaint_id",
@@ -76,18 +74,9 @@ COMPLAINT_CSV_HEADERS = {
 # Product categories the complaint analyses keep (exact text).
 COMPLAINT_PRODUCTS = ["Checking or savings account", "Credit card"]
 
-# Macro series the analyses use, and the full set the landing step fetches.
+# Macro series the analyses use (other landed series are loaded but not analysed).
 CPI_SERIES = "CPIAUCSL"
 UNEMPLOYMENT_SERIES = "UNRATE"
-EXCHANGE_RATE_SERIES = "DEXUSEU"
-
-MACRO_SCHEMA = T.StructType(
-    [
-        T.StructField("series_id", T.StringType()),
-        T.StructField("obs_date", T.DateType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-)
 
 # Text tokens read as null in landed CSV files.
 CSV_NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "None", "null", "NULL"]

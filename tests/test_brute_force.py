@@ -9,12 +9,12 @@ import pytest
 
 from compare import duckdb_rows
 from ledgerlens import jobs
-from ledgerlens.plans.sql import reference_sql
+from ledgerlens.plans.sql import sql_statement
 
 
 @pytest.fixture(scope="module")
 def ledger_pdf(data_root):
-    cols, rows = duckdb_rows(reference_sql("transform_transactions"), f"{data_root}/sf0.01")
+    cols, rows = duckdb_rows(sql_statement("transform_transactions"), f"{data_root}/sf0.01")
     return pd.DataFrame(rows, columns=cols)
 
 
@@ -73,7 +73,7 @@ def test_kde_equals_brute_force_when_sample_is_whole(spark, data_root, ledger_pd
 
 
 def test_macro_correlations_equal_numpy(spark, data_root):
-    cols, rows = duckdb_rows(reference_sql("volume_with_macro"), f"{data_root}/sf0.01")
+    cols, rows = duckdb_rows(sql_statement("volume_with_macro"), f"{data_root}/sf0.01")
     data = pd.DataFrame(rows, columns=cols)
     got = {r["correlation"]: r for r in jobs.macro_correlation_report(spark, f"{data_root}/sf0.01").collect()}
     for label, x, y in [("D1 CPI vs TRANSFER volume", "CPIAUCSL", "transfer_count"), ("D2 Unemployment vs CASH_OUT volume", "UNRATE", "cash_out_count")]:

@@ -1,10 +1,10 @@
-"""Each analysis against its reference SQL run in DuckDB over the same tables."""
+"""Each analysis against its SQL statement run in DuckDB over the same tables."""
 
 import pytest
 
 from compare import compare, duckdb_rows
 from ledgerlens import jobs
-from ledgerlens.plans.sql import available, reference_sql
+from ledgerlens.plans.sql import available, sql_statement
 
 # Analyses whose DuckDB statement needs a different input than the job reads.
 NOT_JOBS = {"ingest_macro_series"}
@@ -12,9 +12,9 @@ NAMES = [n for n in available() if n not in NOT_JOBS]
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_sql_statement(spark, data_root, name):
     tables = f"{data_root}/sf0.01"
-    cols, expected = duckdb_rows(reference_sql(name), tables)
+    cols, expected = duckdb_rows(sql_statement(name), tables)
     df = getattr(jobs, name)(spark, tables)
     problems = compare(df.collect(), df.columns, cols, expected, rel=1e-7, abs_tol=1e-7)
     assert not problems, problems
@@ -25,10 +25,10 @@ FAIL_ON_IRREGULAR = {"volume_with_macro", "periods_to_months"}
 
 
 @pytest.mark.parametrize("name", [n for n in NAMES if n not in FAIL_ON_IRREGULAR])
-def test_matches_reference_sql_on_irregular_rows(spark, data_root, name):
+def test_matches_sql_statement_on_irregular_rows(spark, data_root, name):
     """The small irregular copy has nulls, repeated rows and repeated keys."""
     tables = data_root.rstrip("/") + "/odd"
-    cols, expected = duckdb_rows(reference_sql(name), tables)
+    cols, expected = duckdb_rows(sql_statement(name), tables)
     df = getattr(jobs, name)(spark, tables)
     problems = compare(df.collect(), df.columns, cols, expected, rel=1e-7, abs_tol=1e-7)
     assert not problems, problems
