@@ -551,3 +551,9 @@ def spearman(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ols_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return macro_correlations(spark, tables_dir).select("correlation", "ols_slope", "ols_intercept", "r_squared")
+
+
+def macro_correlations_first_18(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The correlation statistics over simulated days 1 to 18 only, the sample
+    the macro study also examines."""
+    return mc.macro_correlations(volume_with_macro(spark, tables_dir), max_month_number=18)

@@ -88,3 +88,12 @@ def test_macro_correlations_equal_numpy(spark, data_root):
         assert g["ols_intercept"] == pytest.approx(intercept, rel=1e-7)
         assert g["r_squared"] == pytest.approx(r * r, rel=1e-9)
         assert 0.0 <= g["pearson_p"] <= 1.0 and 0.0 <= g["spearman_p"] <= 1.0
+
+
+def test_first_18_days_correlations_equal_numpy(spark, data_root):
+    cols, rows = duckdb_rows(sql_statement("volume_with_macro"), f"{data_root}/sf0.01")
+    data = pd.DataFrame(rows, columns=cols)
+    data = data[data.month_number <= 18]
+    got = {r["correlation"]: r for r in jobs.macro_correlations_first_18(spark, f"{data_root}/sf0.01").collect()}
+    r = np.corrcoef(data["CPIAUCSL"].to_numpy(dtype=float), data["transfer_count"].to_numpy(dtype=float))[0, 1]
+    assert got["D1 CPI vs TRANSFER volume"]["pearson_r"] == pytest.approx(r, rel=1e-9)
