@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import bounded_broadcast
+from ledgerlens.operators.joins import bounded_broadcast, hot_keys, skew_aware_join
 from ledgerlens.operators.quality import null_count, repeated_values, unpivot_counts
 from ledgerlens.schemas import WAREHOUSE_RULES
 
@@ -57,18 +57,21 @@ def foreign_key_counts(ledger: DataFrame, types: DataFrame, accounts: DataFrame,
     exact match in its dimension (a null key never matches).
 
     One pass of left joins: the small type and time dimensions are broadcast
-    once their size is checked; accounts are shuffle-joined.
+    once their size is checked; accounts are shuffle-joined, rows of hot names
+    apart against their broadcast lookup rows.
     """
     type_keys, _ = bounded_broadcast(types.select(F.col("type_name").alias("type"), F.lit(True).alias("_type_ok")))
     step_keys, _ = bounded_broadcast(times.select("step", F.lit(True).alias("_step_ok")))
     senders = accounts.select(F.col("name").alias("name_orig"), F.lit(True).alias("_sender_ok"))
     receivers = accounts.select(F.col("name").alias("name_dest"), F.lit(True).alias("_receiver_ok"))
-    joined = (
+    small_keys = (
         ledger.select("type", "name_orig", "name_dest", "step")
         .join(type_keys, "type", "left")
         .join(step_keys, "step", "left")
-        .join(senders, "name_orig", "left")
-        .join(receivers, "name_dest", "left")
+    )
+    hot = hot_keys(ledger, ["name_orig", "name_dest"])
+    joined = skew_aware_join(
+        skew_aware_join(small_keys, senders, "name_orig", hot["name_orig"]), receivers, "name_dest", hot["name_dest"]
     )
     return joined.agg(
         null_count("_type_ok").alias("type"),
@@ -163,11 +166,12 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
         fk_rules = [(c, ref) for _, r, c, *ref in rules if r == "foreign_key"]
         if fk_rules:
+            hot = hot_keys(df, [c for c, _ in fk_rules])
             joined = df.select(*[c for c, _ in fk_rules])
             for c, (ref,) in fk_rules:
                 ref_table, ref_col = ref.split(".")
                 keys = tables[ref_table].select(F.col(ref_col).alias(c)).distinct().withColumn(f"_ok_{c}", F.lit(True))
-                joined = joined.join(keys, c, "left")
+                joined = skew_aware_join(joined, keys, c, hot[c])
             fk_counts = joined.agg(*[null_count(f"_ok_{c}").alias(f"_fk_{c}") for c, _ in fk_rules])
             results.append(rule_rows(fk_counts, table, [("foreign_key", c, f"_fk_{c}") for c, _ in fk_rules]))
     order = {(t, r, c): i for i, (t, r, c, *_) in enumerate(WAREHOUSE_RULES)}

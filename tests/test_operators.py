@@ -125,3 +125,17 @@ def test_spark_p_values_equal_numpy_series(spark):
             assert row["p"] is None
         else:
             assert row["p"] == pytest.approx(w, rel=1e-9, abs=1e-12), (r, n)
+
+
+def test_hot_keys_split_join_keeps_every_row(spark):
+    from ledgerlens.operators.joins import hot_keys, skew_aware_join
+
+    rows = [("hot", i) for i in range(600)] + [(f"k{i}", i) for i in range(400)] + [(None, -1), ("missing", -2)]
+    big = spark.createDataFrame(rows, "name string, v long").repartition(4)
+    lookup = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i + 2) for i in range(400)], "name string, id long")
+    hot = hot_keys(big, ["name"], share=0.1)
+    assert hot == {"name": ["hot"]}
+    joined = skew_aware_join(big, lookup, "name", hot["name"]).collect()
+    assert len(joined) == len(rows)
+    assert sum(1 for r in joined if r["name"] == "hot" and r["id"] == 1) == 600
+    assert {r["id"] for r in joined if r["name"] in (None, "missing")} == {None}
