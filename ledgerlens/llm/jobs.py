@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import mixing, near_duplicates, packing, quality
+from ledgerlens.llm import fingerprints, mixing, near_duplicates, packing, quality
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -46,3 +46,8 @@ def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document a mix of all sources at weights 5, 2, 1 takes."""
     mix = mixing.mix_sources(_table(spark, tables, "documents"))
     return mix.withColumn("taken", F.expr("aggregate(draws, 0L, (sum, d) -> sum + d.words)"))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of every document and of an edit of it, with their likeness."""
+    return fingerprints.fingerprint_edits(_table(spark, tables, "documents"))

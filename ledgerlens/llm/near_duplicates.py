@@ -229,7 +229,6 @@ def near_duplicates(documents: DataFrame, similarity_percent: int = 80, words: i
     sketches = scratch.save(sketch(documents, similarity_percent / 100, words), "sketches")
 
     nodes = sketches.filter("set_a is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
-    nodes = scratch.save(nodes, "nodes")
     in_buckets = scratch.save(
         sketches.join(nodes.select(F.col("node").alias("doc_id")), "doc_id").select("doc_id", F.posexplode("buckets").alias("band", "bucket")), "in-buckets"
     )

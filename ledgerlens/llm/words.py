@@ -79,12 +79,13 @@ class Words:
         return mixed((sums[end] - sums[start]) * inverses[start] + (end - start).astype(np.uint64))
 
 
-def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, slice_bytes: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows of about ``slice_bytes``.
 
     Yields the first row's number, the run's bytes and the byte offsets of its rows (one
     more than rows). Null texts are empty. A longer text makes a run of its own.
     """
+    slice_bytes = slice_bytes or SLICE_BYTES
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
