@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Parts of a text: a line, at most so many characters of it, and line ends.
-PART = r"[^\n]{1,100}+|\n+"
-#: Digests that one subtable is made for; a long text has several subtables.
-PER_TABLE = 8
-#: Cells of a subtable, by attempt; multiples of three.
-CELLS = (36, 108, 324)
-ROUNDS = 10
+PART = r"[^\n]{1,200}+|\n+"
+#: Digests of a text that one table is made for; a long text has several tables.
+PER_TABLE = 5
+#: Cells of a table; a multiple of three, below 64.
+CELLS = 24
+#: When peeling gets stuck, the table is made so many times as large, attempt by attempt.
+LARGER = (4, 16)
+ROUNDS = 8
 FINGERPRINT_CELLS = 12
 #: Documents that are brought into order in one task, about.
 ORDERED = 5_000
@@ -38,68 +40,97 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _in_cell(digest: Column, cell: Column, cells: int) -> Column:
-    """Whether a digest goes to a cell: one of each third, by other bits of the digest."""
+def _keyed(digest: Column, cells: int) -> Column:
+    """A digest with its check hash and its three cells as bits, one in each third of the table."""
     third = cells // 3
-    bits = F.when(cell < third, digest).when(cell < 2 * third, F.shiftright(digest, 20)).otherwise(F.shiftright(digest, 40))
-    return F.pmod(bits, F.lit(third)) == cell % third
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.pmod(F.shiftright(digest, 18 * k), F.lit(third)) + k * third).cast("int")) for k in range(3)]
+    return F.struct(digest.alias("key"), F.xxhash64(digest).alias("check"), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]).alias("cells"))
 
 
-def _xor(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+def table(parts: Column, cells: int) -> Column:
+    """The lookup table of some digests: of each cell how many it holds, and the exclusive or of them and of their check hashes."""
 
+    def cell(items: Column, number: Column) -> Column:
+        empty = F.struct(number.alias("cell"), F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key"), F.lit(0).cast("bigint").alias("check"))
+        return F.aggregate(F.filter(items, lambda d: F.getbit(d["cells"], number) == 1), empty, lambda c, d: _joined(c, d, F.lit(1)))
 
-def table(parts: Column, cells: int) -> Column:
-    """The lookup table of some digests: of each cell how many it holds, and the exclusive or of them and of their hashes."""
+    return _let(F.transform(parts, lambda d: _keyed(d, cells)), lambda items: F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), lambda k: cell(items, k)))
 
-    def cell(number: Column) -> Column:
-        held = F.filter(parts, lambda d: _in_cell(d, number, cells))
-        return _let(held, lambda h: F.struct(F.size(h).alias("n"), _xor(h).alias("keys"), _xor(F.transform(h, lambda d: F.xxhash64(d))).alias("hashes")))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), cell)
+def _joined(cell: Column, other: Column, n: Column) -> Column:
+    return F.struct(
+        cell["cell"].alias("cell"),
+        (cell["n"] + n).alias("n"),
+        cell["key"].bitwiseXOR(other["key"]).alias("key"),
+        cell["check"].bitwiseXOR(other["check"]).alias("check"),
+    )
 
 
-def _minus(a: Column, b: Column) -> Column:
-    return F.struct((a["n"] - b["n"]).alias("n"), a["keys"].bitwiseXOR(b["keys"]).alias("keys"), a["hashes"].bitwiseXOR(b["hashes"]).alias("hashes"))
+def _filled(cells: Column) -> Column:
+    return F.filter(cells, lambda c: (c["n"] != 0) | (c["key"] != 0))
 
 
-def difference(a: Column, b: Column, cells: int) -> Column:
+def difference(a: Column, b: Column, cells: int = CELLS) -> Column:
     """How many digests differ between two tables of so many cells; null if peeling gets stuck."""
 
     def peel(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["keys"]) == c["hashes"]))
-        return _let(F.array_distinct(single), lambda pure: F.when(F.size(pure) == 0, state).otherwise(remove(state, pure)))
+        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"]))
+        found = F.array_distinct(F.transform(single, lambda c: F.struct(_keyed(c["key"], cells).alias("item"), c["n"].alias("n"))))
+        return F.when(F.size(state["cells"]) == 0, state).otherwise(_let(found, lambda f: without(state, f)))
 
-    def remove(state: Column, pure: Column) -> Column:
-        def without(cell: Column, number: Column) -> Column:
-            return F.aggregate(F.filter(pure, lambda p: _in_cell(p["keys"], number, cells)), cell, _minus)
+    def without(state: Column, found: Column) -> Column:
+        def rest(cell: Column) -> Column:
+            return F.aggregate(F.filter(found, lambda f: F.getbit(f["item"]["cells"], cell["cell"]) == 1), cell, lambda c, f: _joined(c, f["item"], -f["n"]))
 
-        return F.struct(F.transform(state["cells"], without).alias("cells"), (state["found"] + F.size(pure)).alias("found"))
+        return F.struct(_filled(F.transform(state["cells"], rest)).alias("cells"), (state["found"] + F.size(found)).alias("found"))
 
-    start = F.struct(F.zip_with(a, b, _minus).alias("cells"), F.lit(0).alias("found"))
+    start = F.struct(_filled(F.zip_with(a, b, lambda x, y: _joined(x, y, -y["n"]))).alias("cells"), F.lit(0).alias("found"))
     end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel)
-    return _let(end, lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["keys"] != 0)), s["found"]))
+    return _let(end, lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
+
+
+def _subset(parts: Column, number: Column, of: Column, shift: int) -> Column:
+    return F.filter(parts, lambda d: F.pmod(F.shiftright(d, shift), of) == number)
+
+
+def _sum(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda x, y: x + y)
 
 
-def differing(a: Column, b: Column) -> Column:
+def _larger(a: Column, b: Column, times: int) -> Column:
+    """As :func:`difference`, over tables of so many times as many cells."""
+
+    def part(number: Column) -> Column:
+        return difference(table(_subset(a, number, F.lit(times), 40), CELLS), table(_subset(b, number, F.lit(times), 40), CELLS))
+
+    return _sum(F.transform(F.sequence(F.lit(0), F.lit(times - 1)), part))
+
+
+def differing(a: Column, a_table: Column, b: Column) -> Column:
     """How many digests are in only one of two sets, from their tables; ever larger ones where peeling fails.
 
     Should the largest fail too, the sets themselves are compared.
     """
-    plain = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
-    return F.coalesce(*(difference(table(a, cells), table(b, cells), cells) for cells in CELLS), plain)
+    exact = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
+    return F.when(a == b, 0).otherwise(F.coalesce(difference(a_table, table(b, CELLS)), *(_larger(a, b, times) for times in LARGER), exact))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of two digest sets' parts that they have in common, 0 to 1; 1 if both are empty."""
-    tables = F.ceil(F.greatest(F.size(a), F.size(b), F.lit(1)) / PER_TABLE).cast("int")
+def likeness(own: Column, *others: Column) -> Column:
+    """For each other digest set the share of parts that it has in common with ``own``, 0 to 1; 1 if both are empty."""
+    tables = F.ceil(F.greatest(F.lit(1), F.size(own), *map(F.size, others)) / PER_TABLE).cast("int")
 
-    def subset(parts: Column, number: Column, of: Column) -> Column:
-        return F.filter(parts, lambda d: F.pmod(F.shiftright(d, 7), of) == number)
+    def differ(of: Column) -> Column:
+        subsets = F.transform(F.sequence(F.lit(0), of - 1), lambda k: F.array(*(_subset(x, k, of, 7) for x in (own, *others))))
+        return F.transform(subsets, lambda s: _let(table(s[0], CELLS), lambda t: F.array(*(differing(s[0], t, s[k + 1]) for k in range(len(others))))))
 
-    counts = _let(tables, lambda of: F.transform(F.sequence(F.lit(0), of - 1), lambda k: differing(subset(a, k, of), subset(b, k, of))))
-    differ = F.aggregate(counts, F.lit(0), lambda x, y: x + y)
-    return _let(differ, lambda d: F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise((F.size(a) + F.size(b) - d) / (F.size(a) + F.size(b) + d)))
+    def share(counts: Column, k: int) -> Column:
+        both = F.size(own) + F.size(others[k])
+        return _let(_sum(F.transform(counts, lambda c: c[k])), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
+
+    def shares(counts: Column) -> Column:
+        return F.array(*(share(counts, k) for k in range(len(others))))
+
+    return _let(_let(tables, differ), shares)
 
 
 def fingerprint(parts: Column) -> Column:
@@ -107,7 +138,7 @@ def fingerprint(parts: Column) -> Column:
 
     Two fingerprints that differ in a few parts can be subtracted and peeled as they are.
     """
-    return F.array_join(F.transform(table(parts, FINGERPRINT_CELLS), lambda c: F.concat_ws(":", F.lower(F.hex(c["n"])), F.lower(F.hex(c["keys"])))), " ")
+    return F.array_join(F.transform(table(parts, FINGERPRINT_CELLS), lambda c: F.concat_ws(":", F.lower(F.hex(c["n"])), F.lower(F.hex(c["key"])))), " ")
 
 
 def _block_of(doc_id: Column, bounds: list[int]) -> Column:
@@ -167,12 +198,12 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
         digests(edited).alias("edited"),
         digests(F.col("next_text")).alias("next"),
     )
+    near = likeness(F.col("own"), F.col("edited"), F.col("next"))
     return parts.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
         fingerprint(F.col("own")).alias("fingerprint"),
         fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"),
-    )
+        near.alias("near"),
+    ).select("*", F.col("near")[0].alias("near_edited"), F.col("near")[1].alias("near_next")).drop("near")
