@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import fingerprints, mixing, near_duplicates, packing, quality
+from ledgerlens.llm import chat, fingerprints, main_text, mixing, near_duplicates, packing, quality, token_lengths, tokens, vector_search
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -51,3 +51,28 @@ def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprints of every document and of an edit of it, with their likeness."""
     return fingerprints.fingerprint_edits(_table(spark, tables, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others, on components in 256ths."""
+    vectors = _table(spark, tables, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
+    finite = "not exists(x, v -> v is null or isnan(v) or abs(v) = double('infinity'))"
+    vectors = vectors.filter(finite).select("vec_id", F.expr("transform(x, v -> floor(256 * v))").alias("vector"))
+    return vector_search.search(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def token_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Token totals of all documents for every context limit."""
+    counts = tokens.token_counts(_table(spark, tables, "documents"), word_tokenizer())
+    return token_lengths.context_limits(token_lengths.length_histogram(counts))
+
+
+def repaired_chats(spark: SparkSession, tables: str) -> DataFrame:
+    """Every conversation with legal roles, rendered."""
+    return chat.format_chats(_table(spark, tables, "conversations"))
+
+
+def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    pages = _table(spark, tables, "pages")
+    return main_text.main_text(pages, main_text.fit_main_text(pages)).withColumn("n_chars", F.length("text").cast("bigint"))
