@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.words import split_words, text_slices
+from ledgerlens.llm.words import in_small_batches, split_words, text_slices
 from ledgerlens.scratch import Scratch
 
 #: Documents whose places on the axis one task works out, about.
@@ -40,7 +40,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
                 ids, sources = (batch.column(k).slice(at, len(sizes)) for k in (0, 1))
                 yield pa.RecordBatch.from_arrays([ids, sources, pa.array(sizes)], ["doc_id", "source", "size"])
 
-    return documents.select("doc_id", "source", "text").mapInArrow(counted, "doc_id bigint, source string, size bigint")
+    return in_small_batches(documents).select("doc_id", "source", "text").mapInArrow(counted, "doc_id bigint, source string, size bigint")
 
 
 def capped_targets(sizes: np.ndarray, weights: np.ndarray, cap: float) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import smallest_reachable
-from ledgerlens.llm.words import mixed, shingles, split_words, text_slices
+from ledgerlens.llm.words import in_small_batches, mixed, shingles, split_words, text_slices
 from ledgerlens.scratch import Scratch
 
 SIGNATURE_SIZE = 256
@@ -109,7 +109,7 @@ def sketch(documents: DataFrame, similarity: float, words: int) -> DataFrame:
                 )
 
     schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, signature binary, buckets array<bigint>"
-    return documents.select("doc_id", "text").mapInArrow(sketched, schema)
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(sketched, schema)
 
 
 def _matches_enough(a: np.ndarray, b: np.ndarray, fewest: np.ndarray) -> np.ndarray:

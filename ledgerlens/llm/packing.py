@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tokens import tokenizer_on_workers
-from ledgerlens.llm.words import text_slices
+from ledgerlens.llm.words import in_small_batches, text_slices
 from ledgerlens.scratch import Scratch
 
 GROUPS = 1000
@@ -172,7 +172,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int) -> DataFra
                     ["doc_id", "piece", "start", "length", "ids"],
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:

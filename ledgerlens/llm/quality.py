@@ -6,12 +6,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.words import TOKEN_CLASSES, mixed, split_words, text_slices
+from ledgerlens.llm.words import TOKEN_CLASSES, in_small_batches, mixed, split_words, text_slices
 
 DIMENSION_BITS = 18
 _REPEAT = np.uint64(0x5BD1E995)
@@ -126,15 +125,15 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
                 scores = model.scores(data, offsets)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(scores)), pa.array(scores)], ["doc_id", "score"])
 
-    return documents.select("doc_id", "text").mapInArrow(scored, "doc_id bigint, score double")
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(scored, "doc_id bigint, score double")
 
 
 def keep_good(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """The documents that score at least ``threshold``, with all their columns."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        found = [model.scores(data, offsets) for _, data, offsets in text_slices(pa.array(texts, pa.large_string(), from_pandas=True))]
-        return pd.Series(np.concatenate([np.zeros(0), *found]))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        found = [model.scores(data, offsets) for _, data, offsets in text_slices(texts)]
+        return pa.array(np.concatenate([np.zeros(0), *found]))
 
-    return documents.filter(score("text") >= threshold)
+    return in_small_batches(documents).filter(score("text") >= threshold)

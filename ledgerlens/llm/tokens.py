@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from ledgerlens.llm.words import WORD_CLASSES, Words, split_words, text_slices
+from ledgerlens.llm.words import WORD_CLASSES, Words, in_small_batches, split_words, text_slices
 
 #: Distinct words that a worker remembers before it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 #: Letters whose words go straight to the merges: lower case already, and composed.
 _PLAIN = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþßÿ"
 
@@ -145,4 +145,4 @@ def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
                 lengths = np.diff(get().encode(data, offsets)[1])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(lengths)), pa.array(lengths)], ["doc_id", "n_tokens"])
 
-    return documents.select("doc_id", "text").mapInArrow(counted, "doc_id bigint, n_tokens bigint")
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(counted, "doc_id bigint, n_tokens bigint")

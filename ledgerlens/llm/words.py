@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: White space between words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE_BYTES = b" \t\n\x0b\x0c\r"
@@ -129,3 +130,16 @@ def shingles(words: Words, size: int) -> Iterator[np.ndarray]:
             yield mixed(np.array([np.sum(h[a:b] * factors)], np.uint64) + np.uint64(b - a))
         else:
             yield np.zeros(0, np.uint64)
+
+
+#: Texts that a Python worker gets at a time; long ones add up.
+TEXTS_AT_ONCE = "1000"
+
+
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """The same documents, in a session that hands Python few texts at a time.
+
+    A batch is held by Spark and by the worker at once, so its size is what bounds their memory.
+    """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+    return documents
