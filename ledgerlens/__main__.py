@@ -8,6 +8,7 @@ import argparse
 import sys
 
 from ledgerlens import jobs
+from ledgerlens.plans.quality import DataQualityError, enforce_gate
 from ledgerlens.session import builder
 
 
@@ -37,10 +38,19 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder(args.master).getOrCreate()
     if args.command == "run":
         df = getattr(jobs, args.name)(spark, args.tables)
+        gate = args.name == "quality_gate_report"
+        if gate:
+            df = df.cache()  # a few rows, shown first and then judged
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
             df.show(50, truncate=False)
+        if gate:
+            try:
+                enforce_gate(df)
+            except DataQualityError as failed:
+                print(failed, file=sys.stderr)
+                return 1
         return 0
     from ledgerlens.plans.refresh import RefreshFailed, RefreshInputs, refresh_all
 

@@ -113,7 +113,7 @@ def correlation_p_value(r: Column, n: Column) -> Column:
     aggregated rows only. Null for n < 3 or a null r.
     """
     nu = (n - 2).cast("long")
-    a = F.abs(r).cast("double")
+    a = F.least(F.lit(1.0), F.abs(r).cast("double"))  # rounding can take r past 1
     c = F.greatest(F.lit(0.0), F.lit(1.0) - r * r)
     odd = (nu % 2).cast("double")
     terms = (F.floor(nu / 2) - 1).cast("int")

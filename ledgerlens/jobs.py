@@ -28,7 +28,7 @@ from ledgerlens.sources.complaints import ingest_complaints as _ingest_complaint
 from ledgerlens.sources.complaints import stage_complaints
 from ledgerlens.sources.macro import macro_series as _macro_series
 from ledgerlens.sources.transactions import ingest_transactions as _ingest_transactions
-from ledgerlens.sources.transactions import stage_transactions
+from ledgerlens.sources.transactions import stage_transactions, with_line_numbers
 
 TRANSACTIONS = "txn_log"
 COMPLAINTS = "complaint_feed"
@@ -512,11 +512,11 @@ def reconcile_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     rows, types, accounts, _ = _transformed_and_dims(spark, tables_dir)
+    source = raw_transactions(spark, tables_dir).agg(F.count(F.lit(1)).alias("source_rows"))
     looked_up = wh.lookup_fact(rows, types, accounts)
     matched = F.col("transaction_type_id").isNotNull() & F.col("sender_account_id").isNotNull() & F.col("receiver_account_id").isNotNull()
-    return looked_up.agg(F.count(F.lit(1)).alias("source_rows"), F.count_if(matched).alias("fact_rows")).select(
-        "source_rows", "fact_rows", (F.col("source_rows") == F.col("fact_rows")).alias("reconciled")
-    )
+    facts = looked_up.agg(F.count_if(matched).alias("fact_rows"))
+    return source.join(facts).select("source_rows", "fact_rows", (F.col("source_rows") == F.col("fact_rows")).alias("reconciled"))
 
 
 def top_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -538,7 +538,7 @@ def macro_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def periods_to_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each simulated day's calendar month, assigned by position."""
-    return volume_with_macro(spark, tables_dir).select("month_number", "month")
+    return mc.with_months(period_type_counts(spark, tables_dir)).select("month_number", "month")
 
 
 def pearson(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -557,3 +557,14 @@ def macro_correlations_first_18(spark: SparkSession, tables_dir: str) -> DataFra
     """The correlation statistics over simulated days 1 to 18 only, the sample
     the macro study also examines."""
     return mc.macro_correlations(volume_with_macro(spark, tables_dir), max_month_number=18)
+
+
+def transform_raw_export(spark: SparkSession, export: str) -> DataFrame:
+    """The transactions of a CSV export without line numbers, typed and numbered in file order.
+
+    ``export`` is the file, or a folder of files that follow one another by name.
+    """
+    lines = with_line_numbers(spark.read.csv(export, header=True))
+    path = scratch_path(spark, "transformed")
+    write_parquet(_transform(stage_transactions(lines)).drop("source_row"), path)
+    return spark.read.parquet(path)

@@ -55,7 +55,7 @@ def number_rows_by_key(
     distinct row the number of copies before it, and copies are generated back
     in parallel chunks. No group of copies ever lands whole in one sort.
 
-    The result is deterministic: ids do not depend on partitioning or on
+    Rows without a key come last. The result is deterministic: ids do not depend on partitioning or on
     recomputation. The key should be dense (as line numbers are) for balanced
     blocks; correctness does not depend on it.
     """
@@ -65,8 +65,9 @@ def number_rows_by_key(
     # Block width from the key's span: about ``block_size`` rows per block and
     # at least a few blocks per core, so the per-block windows run in parallel.
     lo, hi, n = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
-    if n == 0 or lo is None:
+    if n == 0:
         return df.select(F.lit(None).cast("long").alias(id_col), *cols).where(F.lit(False))
+    lo, hi = (0, 0) if lo is None else (lo, hi)
     target_blocks = max(4 * spark.sparkContext.defaultParallelism, -(-n // block_size))
     width = max(1, -(-(hi - lo + 1) // target_blocks))
     block = F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("long")
@@ -74,6 +75,7 @@ def number_rows_by_key(
     # Rows per block, including copies: a narrow aggregation of one column.
     block_rows = df.select(block.alias("_block")).groupBy("_block").agg(F.count(F.lit(1)).alias("_rows"))
     offsets, _ = bounded_broadcast(_offsets(block_rows, "_block", "_rows", "_block_start"))
+    starts = offsets.select(F.col("_block").alias("_of"), "_block_start")
     max_block_rows = offsets.agg(F.max("_rows")).first()[0] or 0
 
     in_order = [F.col(key).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in others]]
@@ -84,7 +86,7 @@ def number_rows_by_key(
         return (
             df.withColumn("_block", block)
             .withColumn("_pos", F.row_number().over(per_block))
-            .join(offsets.select("_block", "_block_start"), "_block")
+            .join(starts, F.col("_block").eqNullSafe(F.col("_of")))
             .select((F.col("_block_start") + F.col("_pos")).cast("long").alias(id_col), *cols)
         )
 
@@ -94,7 +96,7 @@ def number_rows_by_key(
     in_block = Window.partitionBy("_block").orderBy(*in_order).rowsBetween(Window.unboundedPreceding, -1)
     numbered = (
         distinct_rows.withColumn("_before", F.coalesce(F.sum("_copies").over(in_block), F.lit(0)))
-        .join(offsets.select("_block", "_block_start"), "_block")
+        .join(starts, F.col("_block").eqNullSafe(F.col("_of")))
         .withColumn("_first", F.col("_block_start") + F.col("_before") + F.lit(1))
         .select("_first", "_copies", *cols)
     )

@@ -39,6 +39,12 @@ def period_type_counts(ledger: DataFrame) -> DataFrame:
     )
 
 
+def with_months(counts: DataFrame, start_month: str = DEFAULT_START_MONTH) -> DataFrame:
+    """Give the k-th period (ascending ``month_number``) the ``month`` ``start_month`` + k - 1."""
+    position = F.row_number().over(Window.orderBy("month_number"))
+    return counts.select("*", F.add_months(F.to_date(F.lit(start_month)), (position - 1).cast("int")).alias("month"))
+
+
 def volume_with_macro(
     counts: DataFrame, observations: DataFrame, start_month: str = DEFAULT_START_MONTH
 ) -> DataFrame:
@@ -51,16 +57,12 @@ def volume_with_macro(
     once and checked: if either series has no row, or more than one row, for
     some month, :class:`MacroDataError` is raised and nothing is returned.
     """
-    position = F.row_number().over(Window.orderBy("month_number"))
-    months = counts.select(
-        "*", F.add_months(F.to_date(F.lit(start_month)), (position - 1).cast("int")).alias("month")
-    )
+    months = with_months(counts, start_month)
     series = series_with_counts(observations, [CPI_SERIES, UNEMPLOYMENT_SERIES])
     wide = series.groupBy(F.col("obs_date").alias("month")).pivot("series_id", [CPI_SERIES, UNEMPLOYMENT_SERIES]).agg(
         F.first("value").alias("value"), F.first("rows").alias("rows")
     )
-    # The series are monthly and do not grow with the ledger: a bounded lookup.
-    joined = materialize(months.join(F.broadcast(wide), "month", "left"))
+    joined = materialize(months.join(wide, "month", "left"))
     bad = (F.coalesce(F.col(f"{CPI_SERIES}_rows"), F.lit(0)) != 1) | (
         F.coalesce(F.col(f"{UNEMPLOYMENT_SERIES}_rows"), F.lit(0)) != 1
     )

@@ -15,7 +15,7 @@ from ledgerlens.plans.load import load_warehouse
 from ledgerlens.sources.common import read_source, write_parquet
 from ledgerlens.sources.complaints import complaints_table, ingest_complaints
 from ledgerlens.sources.macro import read_series_folder
-from ledgerlens.sources.transactions import ingest_transactions
+from ledgerlens.sources.transactions import ingest_transactions, with_line_numbers
 
 LOG_SCHEMA = T.StructType(
     [
@@ -83,7 +83,10 @@ def refresh_all(spark: SparkSession, inputs: RefreshInputs, out_dir: str, raise_
         return "loaded"
 
     def tx_ingest() -> str:
-        c = ingest_transactions(read_source(spark, inputs.transactions, inputs.transactions_format), paths["staged_tx"])
+        export = read_source(spark, inputs.transactions, inputs.transactions_format)
+        if "source_row" not in export.columns:
+            export = with_line_numbers(export)
+        c = ingest_transactions(export, paths["staged_tx"])
         return f"rows_read={c.rows_read} rows_written={c.rows_written}"
 
     def cp_ingest() -> str:

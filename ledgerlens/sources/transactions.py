@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.ledger import nan_to_null
+from ledgerlens.operators.joins import materialize
 from ledgerlens.schemas import STAGED_TRANSACTION_TYPES, TRANSACTION_RENAMES, TRANSACTION_REQUIRED
 from ledgerlens.sources.common import require_columns, write_parquet
 
@@ -54,8 +55,29 @@ def ingest_transactions(raw: DataFrame, staged_path: str) -> IngestCounts:
 
     Rows read and rows written are counted during the single write pass.
     """
-    counts = Observation("transaction_ingest")
-    staged = stage_transactions(raw).observe(counts, F.count(F.lit(1)).alias("rows"))
-    write_parquet(staged, staged_path)
-    rows = int(counts.get["rows"])
-    return IngestCounts(rows_read=rows, rows_written=rows)
+    read, written = Observation("transactions_read"), Observation("transactions_written")
+    staged = stage_transactions(raw.observe(read, F.count(F.lit(1)).alias("rows")))
+    write_parquet(staged.observe(written, F.count(F.lit(1)).alias("rows")), staged_path)
+    return IngestCounts(rows_read=int(read.get["rows"]), rows_written=int(written.get["rows"]))
+
+
+def with_line_numbers(export: DataFrame) -> DataFrame:
+    """Number the lines of an export without line numbers: ``source_row`` from 1 in file order.
+
+    ``export`` reads files directly. Files go by path, lines by their place. Each piece of a file
+    that Spark reads keeps its lines in order, so the pieces' row counts give their offsets;
+    how the files are split doesn't matter.
+    """
+    tagged = materialize(
+        export.select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_at"),
+        )
+    )
+    pieces = tagged.groupBy("_file", "_start").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_file", "_start", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    number = F.col("_before") + F.col("_at") - F.col("_first") + 1
+    return tagged.join(offsets, ["_file", "_start"]).select(number.alias("source_row"), *export.columns)

@@ -2,11 +2,10 @@
 
 * Ingest queries append to a Parquet file sink; the sink's commit log and the
   query checkpoint make every landed row appear exactly once across restarts.
-* Running aggregates keep their counts in the state store (checkpointed) and
-  emit changed groups each micro-batch. Each batch's changes are written to
-  ``<out>/epoch_id=<n>``, replacing that folder if a batch is replayed after a
-  failure, so the log is idempotent; the current value of a group is its row
-  from the latest epoch (:func:`latest_values`).
+* Running aggregates keep their counts in the state store (checkpointed), one row
+  per group, and write all of them after each micro-batch. Two folders take turns, so
+  the batch before stays whole until the next is complete, a replayed batch replaces
+  itself, and the number of files stays constant (:func:`latest_values`).
 """
 
 from __future__ import annotations
@@ -17,16 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.ledger import percent
+from ledgerlens.functions.ledger import percent, sim_day
 from ledgerlens.plans.ledger import LEDGER_COLUMNS, ledger_rows
 from ledgerlens.sources.complaints import stage_complaints
 from ledgerlens.sources.transactions import stage_transactions
 
-# Simulated hours are mapped onto a UTC timeline (step 1 = 2000-01-01 00:00)
-# so event-time watermarks apply; seconds since the Unix epoch.
-SIM_EPOCH_SECONDS = 946_684_800
-MAX_LATENESS_STEPS = 72
-
 
 def _run(query_builder, available_now: bool) -> None:
     writer = query_builder.trigger(availableNow=True) if available_now else query_builder
@@ -87,19 +81,19 @@ def stream_complaint_ingest(
     _run(writer, available_now)
 
 
-def _epoch_log_writer(out_path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        # Replaying an epoch replaces its folder, so the log stays exact.
-        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/epoch_id={epoch_id}")
+def _counts_writer(out_path: str) -> Callable[[DataFrame, int], None]:
+    def write(counts: DataFrame, epoch_id: int) -> None:
+        folder = f"{out_path.rstrip('/')}/turn={epoch_id % 2}"
+        counts.withColumn("epoch_id", F.lit(epoch_id)).coalesce(1).write.mode("overwrite").parquet(folder)
 
     return write
 
 
-def latest_values(spark: SparkSession, out_path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current value of each group from an epoch update log."""
-    log = spark.read.parquet(out_path)
-    latest = F.max_by(F.struct(*values), F.col("epoch_id")).alias("_v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def latest_values(spark: SparkSession, out_path: str, columns: list[str]) -> DataFrame:
+    """The groups' values after the latest micro-batch."""
+    counts = spark.read.parquet(out_path)
+    latest = counts.agg(F.max("epoch_id").alias("epoch_id"))
+    return counts.join(latest, "epoch_id", "left_semi").select(*columns)
 
 
 def stream_fraud_counts_by_type(
@@ -113,7 +107,7 @@ def stream_fraud_counts_by_type(
 ) -> None:
     """Running rows and fraud rows per transaction type (null types left out).
 
-    State holds one row per type; each batch emits the types it changed.
+    State holds one row per type.
     """
     rows = ledger_rows(stage_transactions(_file_stream(spark, source, schema, max_files_per_trigger)))
     counts = (
@@ -125,16 +119,16 @@ def stream_fraud_counts_by_type(
         )
     )
     writer = (
-        counts.writeStream.outputMode("update")
+        counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_epoch_log_writer(out_path))
+        .foreachBatch(_counts_writer(out_path))
     )
     _run(writer, available_now)
 
 
 def fraud_rate_from_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current per-type fraud rates from the running counts' update log."""
-    latest = latest_values(spark, out_path, ["type_name"], ["total_transactions", "fraud_transactions"])
+    """Current per-type fraud rates from the running counts."""
+    latest = latest_values(spark, out_path, ["type_name", "total_transactions", "fraud_transactions"])
     return latest.select(
         "type_name",
         "total_transactions",
@@ -149,37 +143,24 @@ def stream_daily_fraud(
     schema: T.StructType,
     out_path: str,
     checkpoint_path: str,
-    max_lateness_steps: int = MAX_LATENESS_STEPS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Running fraud count per simulated day of each row's own step.
 
-    Steps are placed on an hourly timeline so a watermark of
-    ``max_lateness_steps`` hours (plus one hour of margin) bounds the state:
-    a day's counter is dropped only once no line of that day can still
-    arrive, and lines up to that late are still counted.
+    State holds one row per day, so it needs no watermark and a line counts however late it is.
     """
     rows = stage_transactions(_file_stream(spark, source, schema, max_files_per_trigger))
-    event_time = F.timestamp_seconds(F.lit(SIM_EPOCH_SECONDS) + (F.col("step").cast("long") - 1) * 3600)
-    fraud = (
-        rows.where((F.col("is_fraud") == 1) & F.col("step").isNotNull())
-        .select(event_time.alias("event_time"))
-        .withWatermark("event_time", f"{max_lateness_steps + 1} hours")
-    )
-    per_day = fraud.groupBy(F.window("event_time", "1 day").alias("day")).agg(F.count(F.lit(1)).alias("fraud_count"))
-    days = per_day.select(
-        (F.floor((F.unix_seconds(F.col("day.start")) - SIM_EPOCH_SECONDS) / 86400) + 1).cast("int").alias("sim_day"),
-        "fraud_count",
-    )
+    fraud = rows.where((F.col("is_fraud") == 1) & F.col("step").isNotNull())
+    days = fraud.groupBy(sim_day("step").cast("int").alias("sim_day")).agg(F.count(F.lit(1)).alias("fraud_count"))
     writer = (
-        days.writeStream.outputMode("update")
+        days.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_epoch_log_writer(out_path))
+        .foreachBatch(_counts_writer(out_path))
     )
     _run(writer, available_now)
 
 
 def daily_fraud_from_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current per-day fraud counts from the update log."""
-    return latest_values(spark, out_path, ["sim_day"], ["fraud_count"])
+    """Current per-day fraud counts ."""
+    return latest_values(spark, out_path, ["sim_day", "fraud_count"])

@@ -21,7 +21,7 @@ def test_matches_sql_statement(spark, data_root, name):
 
 
 # A repeated macro month must fail the calendar join on the irregular copy.
-FAIL_ON_IRREGULAR = {"volume_with_macro", "periods_to_months"}
+FAIL_ON_IRREGULAR = {"volume_with_macro"}
 
 
 @pytest.mark.parametrize("name", [n for n in NAMES if n not in FAIL_ON_IRREGULAR])
