@@ -8,9 +8,12 @@ repaired in parts that agree on the role at which they meet.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.scratch import Scratch
@@ -22,6 +25,7 @@ LEGAL = {START: (0, 1), 0: (1,), 1: (2,), 2: (1,)}
 MERGE, INSERT, RELABEL, NAME = 1.0, 2.0, 3.0, 0.5
 #: Turn numbers of a conversation that one part spans.
 PART_TURNS = 1024
+BORDER = ("part", "parts", "before", "after", "repair_cost")
 
 
 def _steps() -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +80,34 @@ def repair(roles: list[str | None], before: int, last: int) -> list[tuple[int, i
     return out[::-1]
 
 
+def meet(parts: list[list[float]]) -> tuple[float, list[tuple[int, int]]]:
+    """The least cost of a whole conversation, and for each of its parts the role before it and its last role."""
+    matrices = [np.array(p).reshape(4, 4) for p in parts]
+    reached, choices = np.array([np.inf, np.inf, np.inf, 0.0]), []
+    for m in matrices:
+        choices.append((reached[:, None] + m).argmin(axis=0))
+        reached = (reached[:, None] + m).min(axis=0)
+    # a conversation may not end with the system
+    last = 1 + int(reached[1:3].argmin()) if np.isfinite(reached[1:3]).any() else int(reached.argmin())
+    cost, ends = float(reached[last]), []
+    for chosen in reversed(choices):
+        ends.append((int(chosen[last]), last))
+        last = ends[-1][0]
+    return cost, ends[::-1]
+
+
+def _borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Roles at which the parts of each conversation meet."""
+    for batch in batches:
+        rows = []
+        for conv_id, parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            cost, ends = meet([p["costs"] for p in parts])
+            rows += [(conv_id, p["block"], k, len(parts), *end, cost) for k, (p, end) in enumerate(zip(parts, ends, strict=True))]
+        types = [batch.schema.field(0).type, pa.int64(), *[pa.int32()] * 4, pa.float64()]
+        columns = zip(*rows, strict=True) if rows else [()] * len(types)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["conv_id", "block", *BORDER])
+
+
 def _rendered(turns: list[tuple[str, int, int, bool]], first: bool, final: bool) -> str:
     pieces = []
     for text, role, insert, merged in turns:
@@ -91,52 +123,49 @@ def _rendered(turns: list[tuple[str, int, int, bool]], first: bool, final: bool)
 def format_chats(turns: DataFrame) -> DataFrame:
     """Repaired and rendered conversations.
 
+    The first pass looks at roles alone and finds the roles at which parts meet; the second brings the
+    texts of each part together, once, and renders them.
+
     :param turns: ``conv_id``, ``turn``, ``role`` and ``text``. Exactly repeated rows count once. Turns go by
         number, nulls last, ties by role and text; a null text is empty; null ids are one conversation.
+        Turns without a number, or that share one, stay in one part.
     :return: a row for each part of a conversation, ``part`` from 0 (usually the only one): ``turns``,
         ``repair_cost`` of the whole conversation, ``roles`` after repair and ``rendered``. Texts of parts
         join to the whole conversation.
     """
     scratch = Scratch(turns.sparkSession, "chats")
-    parted = turns.select("conv_id", "turn", "role", "text").distinct()
-    parted = parted.withColumn("block", F.coalesce(F.floor(F.col("turn") / PART_TURNS).cast("bigint"), F.lit(2**62)))
-    ordered = ["turn", "role", "text"]
-
-    def costs(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        roles = [None if pd.isna(r) else r for r in group.sort_values(ordered, na_position="last")["role"]]
-        return pd.DataFrame([(*key, part_costs(roles).ravel().tolist())], columns=["conv_id", "block", "costs"])
-
-    def borders(group: pd.DataFrame) -> pd.DataFrame:
-        """Roles at which a conversation's parts meet."""
-        group = group.sort_values("block")
-        matrices = [np.array(c).reshape(4, 4) for c in group["costs"]]
-        reached, choices = np.array([np.inf, np.inf, np.inf, 0.0]), []
-        for m in matrices:
-            choices.append((reached[:, None] + m).argmin(axis=0))
-            reached = (reached[:, None] + m).min(axis=0)
-        # a conversation may not end with the system
-        last = 1 + int(reached[1:3].argmin()) if np.isfinite(reached[1:3]).any() else int(reached.argmin())
-        cost, ends = float(reached[last]), []
-        for chosen in reversed(choices):
-            ends.append((int(chosen[last]), last))
-            last = int(chosen[last])
-        before, after = zip(*ends[::-1], strict=True)
-        n = len(group)
-        return pd.DataFrame({"conv_id": group["conv_id"], "block": group["block"], "part": range(n), "parts": n, "before": before, "after": after, "repair_cost": cost})
-
     id_type = dict(turns.dtypes)["conv_id"]
-    matrices = parted.groupBy("conv_id", "block").applyInPandas(costs, f"conv_id {id_type}, block bigint, costs array<double>")
+    block = F.coalesce(F.floor(F.col("turn") / PART_TURNS).cast("bigint"), F.lit(2**62))
+    turns = turns.select("conv_id", block.alias("block"), "turn", "role", "text")
+
+    def in_order(text: str) -> Column:
+        """The distinct turns of a group; flags put nulls last."""
+        fields = [f for name, value in (("turn", "turn"), ("role", "role"), ("text", text)) for f in (F.expr(f"{value} is null").alias(f"no_{name}"), F.expr(value).alias(name))]
+        return F.struct(*fields)
+
+    @F.pandas_udf("array<double>")
+    def costs(roles: pd.Series) -> pd.Series:
+        return pd.Series([part_costs(list(r)).ravel() for r in roles])
+
+    roles = turns.groupBy("conv_id", "block").agg(F.sort_array(F.collect_set(in_order("xxhash64(text)"))).alias("turns"))
+    parts = roles.select("conv_id", F.struct("block", costs("turns.role").alias("costs")).alias("part"))
+    parts = parts.groupBy("conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
     schema = f"conv_id {id_type}, block bigint, part int, parts int, before int, after int, repair_cost double"
-    met = scratch.save(matrices.groupBy("conv_id").applyInPandas(borders, schema), "borders")
-
-    def render(turns: pd.DataFrame, border: pd.DataFrame) -> pd.DataFrame:
-        b, turns = border.iloc[0], turns.sort_values(ordered, na_position="last")
-        roles = [None if pd.isna(r) else r for r in turns["role"]]
-        done = repair(roles, int(b["before"]), int(b["after"]))
-        texts = ["" if pd.isna(t) else t for t in turns["text"]]
-        text = _rendered([(t, *d) for t, d in zip(texts, done, strict=True)], b["part"] == 0, b["part"] == b["parts"] - 1)
-        row = (b["conv_id"], b["part"], len(turns), b["repair_cost"], [ROLES[r] for r, _, _ in done], text)
-        return pd.DataFrame([row], columns=["conv_id", "part", "turns", "repair_cost", "roles", "rendered"])
-
-    out = f"conv_id {id_type}, part int, turns int, repair_cost double, roles array<string>, rendered string"
-    return parted.groupBy("conv_id", "block").cogroup(met.groupBy("conv_id", "block")).applyInPandas(render, out)
+    borders = scratch.save(parts.mapInArrow(_borders, schema), "borders")
+
+    both = turns.select("conv_id", "block", in_order("text").alias("turn")).unionByName(
+        borders.select("conv_id", "block", F.struct(*BORDER).alias("border")), allowMissingColumns=True
+    )
+    whole = both.groupBy("conv_id", "block").agg(F.sort_array(F.collect_set("turn")).alias("turns"), F.max("border").alias("border"))
+
+    @F.pandas_udf("roles array<string>, rendered string")
+    def render(roles: pd.Series, texts: pd.Series, border: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for own, text, part, parts, before, after in zip(roles, texts, *(border[c] for c in BORDER[:4]), strict=True):
+            done = repair(list(own), before, after)
+            pieces = [(t or "", *d) for t, d in zip(text, done, strict=True)]
+            rows.append(([ROLES[r] for r, _, _ in done], _rendered(pieces, part == 0, part == parts - 1)))
+        return pd.DataFrame(rows, columns=["roles", "rendered"])
+
+    done = whole.withColumn("done", render("turns.role", "turns.text", "border"))
+    return done.select("conv_id", "border.part", F.size("turns").alias("turns"), "border.repair_cost", "done.roles", "done.rendered")
