@@ -103,9 +103,8 @@ def _plan(size: np.ndarray, targets: np.ndarray, shard_words: int, seed: int) ->
     total = int(words.sum())
     block_words = max(256, -(-total // MAX_BLOCKS))
     blocks = -(-words // block_words)
+    shard_words = max(shard_words, -(-total * len(size) // MAX_QUOTAS))
     shards = max(1, -(-total // shard_words))
-    if shards * len(size) > MAX_QUOTAS:
-        raise ValueError(f"{len(size)} sources over {shards} shards: raise shard_words")
     factor = np.ones_like(blocks)
     for k, n in enumerate(blocks.tolist()):
         step = max(1, int(n * 0.6180339887))
@@ -120,7 +119,7 @@ def mix_sources(
     documents: DataFrame,
     weights: tuple[float, ...] = (5, 2, 1),
     cap: float = 3.0,
-    shard_words: int = 50_000_000,
+    shard_words: int = 4_000_000,
     seed: int = 7,
 ) -> DataFrame:
     """Decide how often, and into which shards, each document goes.
@@ -128,7 +127,8 @@ def mix_sources(
     :param documents: ``doc_id`` (unique), ``source`` and ``text``. Null is a source of its own.
     :param weights: weights of the sources by code point, null last, repeating.
     :param cap: most words of a source's target, in times its own.
-    :param shard_words: words of an output shard, about.
+    :param shard_words: words of an output shard, about: what one task sorts, and reads in a later job. Shards grow
+        where sources and shards would make more than ``MAX_QUOTAS`` quotas.
     :return: for each document ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (its
         source's words in the mix, which has as many words as the input) and ``draws``, an array of
         ``shard``, ``words`` and ``place``, the order within the shard. A source takes its target to
