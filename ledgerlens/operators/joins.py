@@ -57,46 +57,34 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return materialize(df), max_rows + 1
 
 
-# A key holding at least this share of the large side's rows is joined apart.
-HOT_KEY_SHARE = 0.01
-# Rows sampled (about) to find hot keys.
-HOT_KEY_SAMPLE_ROWS = 200_000
-
-
-def hot_keys(
-    df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE, sample_rows: int = HOT_KEY_SAMPLE_ROWS, seed: int = 17
-) -> dict[str, list]:
-    """For each column of ``keys``: the values holding at least ``share`` of the
-    rows (at most ``1 / share`` of them), from one seeded sample of about
-    ``sample_rows`` rows. Pass a table that is cheap to scan (a written one)."""
-    total = df.count()
-    if total == 0:
-        return {k: [] for k in keys}
-    fraction = min(1.0, sample_rows / total)
-    sample = df.select(*keys).sample(fraction=fraction, seed=seed)
-    threshold = max(1.0, share * total * fraction)
-    found = {}
-    for k in keys:
-        counts = sample.where(F.col(k).isNotNull()).groupBy(k).agg(F.count(F.lit(1)).alias("_n"))
-        rows = fetch_bounded(counts.where(F.col("_n") >= threshold).select(k), int(1 / share) + 1)
-        found[k] = [r[0] for r in rows] if rows else []
-    return found
-
-
-def skew_aware_join(big: DataFrame, lookup: DataFrame, key: str, hot: list, how: str = "left") -> DataFrame:
-    """Join a large table to a lookup table keyed by ``key`` (unique there),
-    where the ``hot`` key values (see :func:`hot_keys`) carry a large share of
-    the large table.
-
-    Rows with a hot key are joined against their few lookup rows by broadcast;
-    all other rows (null keys included) take the shuffle join. A hot key thus
-    never lands whole in one reduce task, whatever the adaptive settings.
+def frequent_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys with more rows than a shuffle partition holds on average, and how many partitions they would fill.
+
+    There are fewer of them than shuffle partitions, so the result, ``key`` and ``copies``, is a
+    local table to broadcast. Counts are exact.
+
+    :param df: a table that is cheap to scan (a written one).
+    """
+    spark = df.sparkSession
+    share = max(1.0, df.count() / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    frequent = counts.where(F.col("_n") > share).select(key, F.ceil(F.col("_n") / share).cast("int").alias("copies"))
+    return F.broadcast(spark.createDataFrame(frequent.collect(), frequent.schema))
+
+
+def spread_left_join(big: DataFrame, lookup: DataFrame, key: str, frequent: DataFrame, spread_by: str) -> DataFrame:
+    """Left join a large table to a lookup table, rows of frequent keys dealt over several tasks.
+
+    The lookup row of a frequent key is repeated, and each row with that key meets one of the
+    copies. Rows with a null key match nothing and are dealt over all partitions.
+
+    :param lookup: has ``key``, unique, and the columns to add.
+    :param frequent: of :func:`frequent_keys`.
+    :param spread_by: a column of ``big`` with many values, whose hash deals the rows.
     """
-    if not hot:
-        return big.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
-    # At most 1 / HOT_KEY_SHARE lookup rows.
-    hot_lookup = F.broadcast(lookup.where(is_hot))
-    hot_part = big.where(is_hot).join(hot_lookup, key, how)
-    rest = big.where(~is_hot | F.col(key).isNull()).join(lookup, key, how)
-    return hot_part.unionByName(rest)
+    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = F.coalesce("copies", F.lit(1))
+    targets = F.when(F.col(key).isNull(), partitions).otherwise(copies)
+    dealt = big.join(frequent, key, "left").withColumn("_copy", F.pmod(F.hash(spread_by), targets)).drop("copies")
+    repeated = lookup.join(frequent, key, "left").withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return dealt.join(repeated.drop("copies"), [key, "_copy"], "left").drop("_copy")

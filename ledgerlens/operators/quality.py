@@ -28,23 +28,3 @@ def null_count(column: str) -> Column:
 def label_rows(frame: DataFrame, labels: dict[str, object]) -> DataFrame:
     """Prefix literal label columns to a (one-row) result."""
     return frame.select(*[F.lit(v).alias(k) for k, v in labels.items()], *frame.columns)
-
-
-def unpivot_counts(one_row: DataFrame, checks: list[tuple[int, str, str]]) -> DataFrame:
-    """Turn one row of named counts into rows ``(check_order, check, violations)``.
-
-    ``checks`` lists (order, check name, source column).
-    """
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(order).alias("check_order"),
-                    F.lit(name).alias("check"),
-                    F.col(col).cast("long").alias("violations"),
-                )
-                for order, name, col in checks
-            ]
-        )
-    )
-    return one_row.select(stacked.alias("_c")).select("_c.*")

@@ -8,8 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import bounded_broadcast, hot_keys, skew_aware_join
-from ledgerlens.operators.quality import null_count, repeated_values, unpivot_counts
+from ledgerlens.operators.quality import null_count, repeated_values
 from ledgerlens.schemas import WAREHOUSE_RULES
 
 
@@ -52,41 +51,39 @@ def check_non_negative(raw: DataFrame) -> DataFrame:
     )
 
 
-def foreign_key_counts(ledger: DataFrame, types: DataFrame, accounts: DataFrame, times: DataFrame) -> DataFrame:
-    """One row counting ledger rows whose type, sender, receiver or step has no
-    exact match in its dimension (a null key never matches).
+def unmatched_rows(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """One row, ``violations``: rows of ``df`` whose ``column`` has no exact match among ``keys`` (null never matches).
 
-    One pass of left joins: the small type and time dimensions are broadcast
-    once their size is checked; accounts are shuffle-joined, rows of hot names
-    apart against their broadcast lookup rows.
+    Rows are counted per value first, so a frequent value reaches the join as one row.
     """
-    type_keys, _ = bounded_broadcast(types.select(F.col("type_name").alias("type"), F.lit(True).alias("_type_ok")))
-    step_keys, _ = bounded_broadcast(times.select("step", F.lit(True).alias("_step_ok")))
-    senders = accounts.select(F.col("name").alias("name_orig"), F.lit(True).alias("_sender_ok"))
-    receivers = accounts.select(F.col("name").alias("name_dest"), F.lit(True).alias("_receiver_ok"))
-    small_keys = (
-        ledger.select("type", "name_orig", "name_dest", "step")
-        .join(type_keys, "type", "left")
-        .join(step_keys, "step", "left")
-    )
-    hot = hot_keys(ledger, ["name_orig", "name_dest"])
-    joined = skew_aware_join(
-        skew_aware_join(small_keys, senders, "name_orig", hot["name_orig"]), receivers, "name_dest", hot["name_dest"]
-    )
-    return joined.agg(
-        null_count("_type_ok").alias("type"),
-        null_count("_sender_ok").alias("sender"),
-        null_count("_receiver_ok").alias("receiver"),
-        null_count("_step_ok").alias("step"),
+    counts = df.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    missing = counts.join(keys.select(F.col(key).alias("_key")), F.col("_value") == F.col("_key"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
+
+
+def _foreign_keys(
+    ledger: DataFrame, types: DataFrame, accounts: DataFrame, times: DataFrame, first: int, prefix: str = ""
+) -> DataFrame:
+    """Ledger rows whose type, sender, receiver or step is missing in its dimension, numbered from ``first``."""
+    keys = [
+        ("type", "type", types, "type_name"),
+        ("sender", "name_orig", accounts, "name"),
+        ("receiver", "name_dest", accounts, "name"),
+        ("step", "step", times, "step"),
+    ]
+    return _union(
+        [
+            unmatched_rows(ledger, column, dimension, key).select(
+                F.lit(order).alias("check_order"), F.lit(prefix + name).alias("check"), "violations"
+            )
+            for order, (name, column, dimension, key) in enumerate(keys, first)
+        ]
     )
 
 
 def check_foreign_keys(ledger: DataFrame, types: DataFrame, accounts: DataFrame, times: DataFrame) -> DataFrame:
     """Four rows (check_order, check, violations): type, sender, receiver, step."""
-    counts = foreign_key_counts(ledger, types, accounts, times)
-    return unpivot_counts(
-        counts, [(1, "type", "type"), (2, "sender", "sender"), (3, "receiver", "receiver"), (4, "step", "step")]
-    ).select(F.col("check_order").cast("int"), "check", "violations")
+    return _foreign_keys(ledger, types, accounts, times, first=1)
 
 
 def quality_gate_report(
@@ -97,10 +94,7 @@ def quality_gate_report(
         F.lit(1).alias("check_order"), F.lit("duplicate_transaction_id").alias("check"), "violations"
     )
     not_null = check_not_null(raw).select(F.lit(2).alias("check_order"), "check", "violations")
-    fks = unpivot_counts(
-        foreign_key_counts(transformed, types, accounts, times),
-        [(3, "fk_type", "type"), (4, "fk_sender", "sender"), (5, "fk_receiver", "receiver"), (6, "fk_step", "step")],
-    )
+    fks = _foreign_keys(transformed, types, accounts, times, first=3, prefix="fk_")
     non_negative = check_non_negative(raw).select(F.lit(7).alias("check_order"), "check", "violations")
     report = _union([duplicates, not_null, fks, non_negative])
     return report.select(
@@ -129,8 +123,7 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
     ``tables`` maps the five warehouse names to their frames; the fact frame
     should carry looked-up ids that are null when unmatched. Null counts of a
-    table run in one pass; each key column needs one grouping; the foreign
-    keys of the fact table are checked in one pass of left joins.
+    table run in one pass; each key column needs one grouping.
     """
     results: list[DataFrame] = []
     by_table: dict[str, list[tuple]] = {}
@@ -164,16 +157,10 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
             if r in ("primary_key", "unique"):
                 results.append(rule_rows(repeated_values(df, c), table, [(r, c, "violations")]))
 
-        fk_rules = [(c, ref) for _, r, c, *ref in rules if r == "foreign_key"]
-        if fk_rules:
-            hot = hot_keys(df, [c for c, _ in fk_rules])
-            joined = df.select(*[c for c, _ in fk_rules])
-            for c, (ref,) in fk_rules:
-                ref_table, ref_col = ref.split(".")
-                keys = tables[ref_table].select(F.col(ref_col).alias(c)).distinct().withColumn(f"_ok_{c}", F.lit(True))
-                joined = skew_aware_join(joined, keys, c, hot[c])
-            fk_counts = joined.agg(*[null_count(f"_ok_{c}").alias(f"_fk_{c}") for c, _ in fk_rules])
-            results.append(rule_rows(fk_counts, table, [("foreign_key", c, f"_fk_{c}") for c, _ in fk_rules]))
+        for _, r, c, *ref in rules:
+            if r == "foreign_key":
+                ref_table, ref_col = ref[0].split(".")
+                results.append(rule_rows(unmatched_rows(df, c, tables[ref_table], ref_col), table, [(r, c, "violations")]))
     order = {(t, r, c): i for i, (t, r, c, *_) in enumerate(WAREHOUSE_RULES)}
     summed = _union(results).groupBy("table_name", "rule", "column_name").agg(F.sum("violations").alias("violations"))
     rank = F.lit(None).cast("int")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ledger import hour_of_day, sim_day, sim_week
-from ledgerlens.operators.joins import bounded_broadcast, hot_keys, skew_aware_join
+from ledgerlens.operators.joins import bounded_broadcast, frequent_keys, spread_left_join
 from ledgerlens.operators.numbering import number_distinct_sorted
 from ledgerlens.session import scratch_path
 from ledgerlens.sources.common import write_parquet
@@ -71,9 +71,9 @@ def lookup_fact(transformed: DataFrame, types: DataFrame, accounts: DataFrame) -
     """Fact columns with ids looked up; unmatched or null names give null ids.
 
     The type dimension is broadcast once its size is checked. Accounts can be
-    larger than the fact table, so both account lookups are shuffle joins,
-    except for the rows of hot senders or receivers (a merchant taking a large
-    share of all rows), which are joined against their broadcast lookup rows.
+    larger than the fact table, so both account lookups are shuffle joins that
+    deal the rows of a frequent sender or receiver (a merchant taking a large
+    share of all rows) over several tasks.
     """
     type_lookup, _ = bounded_broadcast(
         types.select(F.col("type_name").alias("type"), F.col("id").alias("transaction_type_id")),
@@ -81,10 +81,10 @@ def lookup_fact(transformed: DataFrame, types: DataFrame, accounts: DataFrame) -
     )
     senders = accounts.select(F.col("name").alias("name_orig"), F.col("id").alias("sender_account_id"))
     receivers = accounts.select(F.col("name").alias("name_dest"), F.col("id").alias("receiver_account_id"))
-    hot = hot_keys(transformed, ["name_orig", "name_dest"])
-    with_type = transformed.join(type_lookup, "type", "left")
-    with_sender = skew_aware_join(with_type, senders, "name_orig", hot["name_orig"])
-    joined = skew_aware_join(with_sender, receivers, "name_dest", hot["name_dest"])
+    frequent = {key: frequent_keys(transformed, key) for key in ("name_orig", "name_dest")}
+    joined = transformed.join(type_lookup, "type", "left")
+    for lookup, key in ((senders, "name_orig"), (receivers, "name_dest")):
+        joined = spread_left_join(joined, lookup, key, frequent[key], "transaction_id")
     return joined.select(
         "transaction_id",
         "step",

@@ -127,15 +127,34 @@ def test_spark_p_values_equal_numpy_series(spark):
             assert row["p"] == pytest.approx(w, rel=1e-9, abs=1e-12), (r, n)
 
 
-def test_hot_keys_split_join_keeps_every_row(spark):
-    from ledgerlens.operators.joins import hot_keys, skew_aware_join
+def test_rows_of_a_frequent_key_are_dealt_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators.joins import frequent_keys, spread_left_join
 
-    rows = [("hot", i) for i in range(600)] + [(f"k{i}", i) for i in range(400)] + [(None, -1), ("missing", -2)]
+    rows = [("hot", i) for i in range(600)] + [(f"k{i}", 600 + i) for i in range(400)] + [(None, 1000), (None, 1001), ("missing", 1002)]
     big = spark.createDataFrame(rows, "name string, v long").repartition(4)
     lookup = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i + 2) for i in range(400)], "name string, id long")
-    hot = hot_keys(big, ["name"], share=0.1)
-    assert hot == {"name": ["hot"]}
-    joined = skew_aware_join(big, lookup, "name", hot["name"]).collect()
-    assert len(joined) == len(rows)
-    assert sum(1 for r in joined if r["name"] == "hot" and r["id"] == 1) == 600
+    frequent = frequent_keys(big, "name")
+    assert [(r["name"], r["copies"] > 2) for r in frequent.collect()] == [("hot", True)]
+    adaptive = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        joined = spread_left_join(big, lookup, "name", frequent, "v").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, value in adaptive.items():
+            spark.conf.set(k, value)
+    assert sorted(r["v"] for r in joined) == list(range(1003))
+    assert all(r["id"] == 1 for r in joined if r["name"] == "hot")
     assert {r["id"] for r in joined if r["name"] in (None, "missing")} == {None}
+    assert len({r["task"] for r in joined if r["name"] == "hot"}) > 1
+
+
+def test_unmatched_rows_count_nulls_and_every_repeat(spark):
+    from ledgerlens.plans.quality import unmatched_rows
+
+    facts = spark.createDataFrame([("a",), ("a",), ("b",), ("x",), ("x",), (None,)], "name string")
+    keys = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "key string")
+    assert unmatched_rows(facts, "name", keys, "key").first()["violations"] == 3
+    assert unmatched_rows(facts.limit(0), "name", keys, "key").first()["violations"] == 0
