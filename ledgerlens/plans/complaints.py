@@ -80,6 +80,6 @@ def spikes_with_macro(spikes: DataFrame, observations: DataFrame) -> DataFrame:
     macro = macro_series(observations, [CPI_SERIES, UNEMPLOYMENT_SERIES]).select(
         F.col("obs_date").alias("month"), F.col(CPI_SERIES).alias("cpi"), F.col(UNEMPLOYMENT_SERIES).alias("unrate")
     )
-    return spikes.join(F.broadcast(macro), "month", "left").select(
+    return spikes.join(macro, "month", "left").select(
         "product", "month", "complaint_count", "threshold", "cpi", "unrate"
     )

@@ -4,21 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerlens.operators.joins import fetch_bounded, materialize
+from ledgerlens.operators.joins import materialize
 from ledgerlens.plans import complaints as cp
 from ledgerlens.plans import fraud as fr
 from ledgerlens.plans import macro as mc
 from ledgerlens.sources.common import write_csv_report
 
 
-# Reports have a handful of rows; larger results are written as tables instead.
-REPORT_MAX_ROWS = 100_000
-
-
 def _write(report: DataFrame, path: str) -> DataFrame:
-    """Compute a report once, write it as CSV and return it."""
-    rows = fetch_bounded(report, REPORT_MAX_ROWS)
-    done = materialize(report) if rows is None else report.sparkSession.createDataFrame(rows, report.schema)
+    """Compute a report once, write it as CSV in its order and return it."""
+    done = materialize(report.coalesce(1))
     write_csv_report(done, path)
     return done
 
