@@ -11,7 +11,9 @@ import numpy as np
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never text of the page.
-UNSEEN = frozenset("head script style template noscript svg iframe object select".split())
+UNSEEN = frozenset("title script style template noscript noframes svg iframe object select".split())
+#: Tags that leave a head open; any other ends it, closed or not.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title script style template noscript noframes".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -44,19 +46,27 @@ class Element:
 
 
 class _Builder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, unclosed: frozenset[tuple[int, int]] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.unclosed = unclosed
         self.elements = [Element("", -1, 0)]
         self.open = [0]
-        self.unseen = 0
+        self.head = False
+        self.unseen, self.nested = "", 0
+        self.openers: dict[str, list[tuple[int, int]]] = {tag: [] for tag in UNSEEN}
         self.block = self.place = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in UNSEEN:
+            if self.getpos() not in self.unclosed:
+                self.openers[tag].append(self.getpos())
+                self.unseen = self.unseen or tag
+                self.nested += tag == self.unseen
+            return
         if self.unseen:
-            self.unseen += tag in UNSEEN and tag not in VOID
             return
-        if tag in UNSEEN:
-            self.unseen = 1
+        self.head = tag == "head" or (self.head and tag in IN_HEAD)
+        if tag == "head":
             return
         if tag in BLOCKS:
             self.block += 1
@@ -77,9 +87,13 @@ class _Builder(HTMLParser):
         self.open.append(len(self.elements) - 1)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in UNSEEN and self.openers[tag]:
+            self.openers[tag].pop()
         if self.unseen:
-            self.unseen -= tag in UNSEEN
+            self.nested -= tag == self.unseen
+            self.unseen = self.unseen if self.nested else ""
             return
+        self.head = False
         if tag in BLOCKS:
             self.block += 1
         for at in range(len(self.open) - 1, 0, -1):
@@ -88,16 +102,25 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.unseen:
+        if not self.unseen and not (self.head and data.isspace()):
+            self.head = False
             self.place += 1
             self.elements[self.open[-1]].text.append((self.block, self.place, data))
 
 
 def parse(html: str) -> list[Element]:
-    """The page's elements in order, parents first; broken markup closes where browsers close it."""
+    """The page's elements in order, parents first; broken markup closes where browsers close it.
+
+    An unseen element that is never closed hides nothing, as the rest of the page would go with it;
+    only scripts and styles do, whose rest isn't markup.
+    """
     builder = _Builder()
     builder.feed(html)
     builder.close()
+    if builder.unseen:
+        builder = _Builder(frozenset(at for tag, places in builder.openers.items() if tag not in builder.CDATA_CONTENT_ELEMENTS for at in places))
+        builder.feed(html)
+        builder.close()
     return builder.elements
 
 

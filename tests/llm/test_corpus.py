@@ -174,6 +174,20 @@ def test_broken_markup_closes_as_in_browsers():
     assert dom.text_of(dom.parse("<p><b>one<br>two<p>three</p><ul><li>x<li>y</ul><script>no</script>")) == "one two\nthree\nx\ny"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>t</title><meta name=a><body><p>one</p><p>two</p></body></html>",
+        "<head><style>s</style><p>one<p>two",
+        "<title>t</title><p>one</p><iframe src=a><p>two</p>",
+        "<head><script>s</script></head><p>one</p><object data=a><noscript><iframe></noscript><p>two</p><object>no</object>",
+        "<p>one<select><option>no</select><svg><svg><title>no</title></svg>no</svg><p>two<script>no<p>no",
+    ],
+)
+def test_unclosed_heads_and_frames_leave_the_page(page):
+    assert dom.text_of(dom.parse(page)) == "one\ntwo"
+
+
 def test_scratch_tables_can_be_released(spark):
     scratch = Scratch(spark, "test")
     assert scratch.save(spark.range(3), "t").count() == 3
