@@ -1,7 +1,8 @@
 """Entry points: one function per analysis, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` holds the landed inputs as Parquet tables ``txn_log``,
-``complaint_feed`` and ``macro_obs``. Each function returns a DataFrame;
+``complaint_feed`` and ``macro_obs``; the warehouse load and the refresh read
+the corrected exports ``txn_clean`` and ``complaint_clean``. Each function returns a DataFrame;
 analyses are lazy, while ingest, load and report jobs also write their
 outputs (under a fresh folder in the session's shared checkpoint folder) and
 return what they wrote.
@@ -33,6 +34,9 @@ from ledgerlens.sources.transactions import stage_transactions, with_line_number
 TRANSACTIONS = "txn_log"
 COMPLAINTS = "complaint_feed"
 MACRO = "macro_obs"
+#: Exports corrected at the source, which the warehouse's quality gate lets through.
+CLEAN_TRANSACTIONS = "txn_clean"
+CLEAN_COMPLAINTS = "complaint_clean"
 
 
 # ---- inputs ------------------------------------------------------------------
@@ -139,11 +143,12 @@ def macro_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = read_table(spark, tables_dir, CLEAN_TRANSACTIONS)
     return _load_warehouse(
         spark,
-        raw_transactions(spark, tables_dir),
-        transformed(spark, tables_dir),
-        complaints(spark, tables_dir),
+        rows,
+        materialize(_transform(stage_transactions(rows))),
+        _complaints_table(stage_complaints(read_table(spark, tables_dir, CLEAN_COMPLAINTS))),
         scratch_path(spark, "warehouse"),
     )
 
@@ -376,14 +381,16 @@ def complaint_spike_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the whole refresh over the tables (the macro table is already in
+    """Run the whole refresh over the corrected exports (the macro table is already in
     long form) into a fresh folder; returns the step log, which ends at the
     first failed step."""
     from ledgerlens.plans.refresh import RefreshInputs
     from ledgerlens.plans.refresh import refresh_all as _refresh_all
 
     d = tables_dir.rstrip("/")
-    inputs = RefreshInputs(f"{d}/{TRANSACTIONS}.parquet", f"{d}/{COMPLAINTS}.parquet", f"{d}/{MACRO}.parquet", macro_is_folder=False)
+    inputs = RefreshInputs(
+        f"{d}/{CLEAN_TRANSACTIONS}.parquet", f"{d}/{CLEAN_COMPLAINTS}.parquet", f"{d}/{MACRO}.parquet", macro_is_folder=False
+    )
     result = _refresh_all(spark, inputs, scratch_path(spark, "refresh"), raise_on_failure=False)
     return result.log(spark)
 

@@ -97,6 +97,16 @@ def test_warehouse_load_is_idempotent_and_gated(spark, data_root, scratch):
     assert sorted(spark.read.parquet(os.path.join(wh_dir, "fact_transactions")).collect()) == first
 
 
+def test_corrected_exports_are_published_and_reported(spark, data_root):
+    from ledgerlens import jobs
+
+    tables = f"{data_root}/sf0.001"
+    rows = spark.read.parquet(f"{tables}/txn_clean.parquet").count()
+    assert jobs.load_warehouse(spark, tables).count() == rows > 0
+    steps = jobs.refresh_all(spark, tables).collect()
+    assert [s["status"] for s in steps] == ["done"] * 9, steps
+
+
 def test_stream_ingest_and_counts_survive_restarts(spark, data_root, scratch):
     raw = spark.read.parquet(f"{data_root}/sf0.001/txn_log.parquet")
     src = os.path.join(scratch, "landing")
