@@ -122,6 +122,27 @@ def test_cover_tree_search_equals_brute_force():
         assert ids[q].tolist() == order and scores[q].tolist() == (data @ data[q])[order].tolist()
 
 
+def test_evenly_spread_vectors_get_small_leaves():
+    data = np.rint(np.random.default_rng(6).normal(size=(3000, 64)) * 40)
+    stack, leaves = [vector_search.cover_tree(data, np.arange(3000), 0)], []
+    while stack:
+        node = stack.pop()
+        assert np.sqrt(((data[node.rows] - node.center) ** 2).sum(axis=1)).max() <= node.radius + 1e-6
+        stack += node.children
+        leaves += [] if node.children else [node.rows]
+    assert sorted(np.concatenate(leaves)) == list(range(3000)) and max(map(len, leaves)) <= vector_search.LEAF
+
+
+def test_blocks_of_queries_and_data_find_the_best(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 60)
+    data = np.rint(np.random.default_rng(7).normal(size=(200, 8)) * 9)
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(data)], "vec_id long, vector array<double>")
+    found = {(r.query_id, r["rank"]): r.vec_id for r in vector_search.search(vectors, vectors, 3).collect()}
+    for q in range(200):
+        order = [k for k in np.lexsort((np.arange(200), -(data @ data[q]))) if k != q][:3]
+        assert [found[q, n] for n in (1, 2, 3)] == order
+
+
 def test_repaired_roles_cost_the_least():
     for roles in itertools.product(("system", "user", "assistant", None), repeat=4):
         total = chat.part_costs(list(roles))
