@@ -13,7 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.scratch import Scratch
@@ -23,7 +24,7 @@ START = 3
 #: Roles that may follow each role, and the start.
 LEGAL = {START: (0, 1), 0: (1,), 1: (2,), 2: (1,)}
 MERGE, INSERT, RELABEL, NAME = 1.0, 2.0, 3.0, 0.5
-#: Turn numbers of a conversation that one part spans.
+#: Turns of a conversation that one part holds, at most.
 PART_TURNS = 1024
 BORDER = ("part", "parts", "before", "after", "repair_cost")
 
@@ -96,6 +97,43 @@ def meet(parts: list[list[float]]) -> tuple[float, list[tuple[int, int]]]:
     return cost, ends[::-1]
 
 
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows with their place among those of the same conversation in this task, from 0."""
+    last, seen = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        runs = pc.run_end_encode(batch.column(0))
+        ends = runs.run_ends.to_numpy()
+        starts = np.append(0, ends[:-1])
+        place = np.arange(batch.num_rows) - np.repeat(starts, ends - starts)
+        if last == (runs.values[0].as_py(),):
+            place[: ends[0]] += seen
+        last, seen = (runs.values[-1].as_py(),), int(place[-1]) + 1
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place, pa.int64())], [*batch.schema.names, "place"])
+
+
+def _in_parts(turns: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct turns with their ``place`` in the conversation and the ``block`` of places they fall in.
+
+    Rows are sorted over all tasks, so a conversation of any length is spread over several, whatever its turn numbers.
+    """
+    columns = ["conv_id", "turn", "role", "text"]
+    order = [F.col(c).asc_nulls_last() for c in columns]
+    turns = turns.select(*columns).distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*turns.dtypes, ("place", "bigint")])
+    turns = scratch.save(turns.mapInArrow(_placed, schema).withColumn("task", F.spark_partition_id()), "turns")
+
+    # only the first conversation of a task can have begun in an earlier one: at most a row for each task
+    earlier = Window.partitionBy("conv_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    held = turns.groupBy("conv_id", "task").agg(F.count("*").alias("n")).withColumn("before", F.sum("n").over(earlier))
+    begun = held.filter("before > 0").select(F.col("conv_id").alias("begun"), F.col("task").alias("later"), "before")
+    same = (F.col("task") == F.col("later")) & F.col("conv_id").eqNullSafe(F.col("begun"))
+    place = F.col("place") + F.coalesce("before", F.lit(0))
+    joined = turns.join(F.broadcast(begun), same, "left").select("conv_id", place.alias("place"), "role", "text")
+    return joined.withColumn("block", F.floor(F.col("place") / PART_TURNS).cast("bigint"))
+
+
 def _borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Roles at which the parts of each conversation meet."""
     for batch in batches:
@@ -123,40 +161,33 @@ def _rendered(turns: list[tuple[str, int, int, bool]], first: bool, final: bool)
 def format_chats(turns: DataFrame) -> DataFrame:
     """Repaired and rendered conversations.
 
-    The first pass looks at roles alone and finds the roles at which parts meet; the second brings the
+    Turns are put in order and cut into parts by their place. The first pass looks at roles alone and finds the roles at which parts meet; the second brings the
     texts of each part together, once, and renders them.
 
     :param turns: ``conv_id``, ``turn``, ``role`` and ``text``. Exactly repeated rows count once. Turns go by
         number, nulls last, ties by role and text; a null text is empty; null ids are one conversation.
-        Turns without a number, or that share one, stay in one part.
     :return: a row for each part of a conversation, ``part`` from 0 (usually the only one): ``turns``,
         ``repair_cost`` of the whole conversation, ``roles`` after repair and ``rendered``. Texts of parts
         join to the whole conversation.
     """
     scratch = Scratch(turns.sparkSession, "chats")
     id_type = dict(turns.dtypes)["conv_id"]
-    block = F.coalesce(F.floor(F.col("turn") / PART_TURNS).cast("bigint"), F.lit(2**62))
-    turns = turns.select("conv_id", block.alias("block"), "turn", "role", "text")
-
-    def in_order(text: str) -> Column:
-        """The distinct turns of a group; flags put nulls last."""
-        fields = [f for name, value in (("turn", "turn"), ("role", "role"), ("text", text)) for f in (F.expr(f"{value} is null").alias(f"no_{name}"), F.expr(value).alias(name))]
-        return F.struct(*fields)
+    turns = _in_parts(turns, scratch)
 
     @F.pandas_udf("array<double>")
     def costs(roles: pd.Series) -> pd.Series:
         return pd.Series([part_costs(list(r)).ravel() for r in roles])
 
-    roles = turns.groupBy("conv_id", "block").agg(F.sort_array(F.collect_set(in_order("xxhash64(text)"))).alias("turns"))
+    roles = turns.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list(F.struct("place", "role"))).alias("turns"))
     parts = roles.select("conv_id", F.struct("block", costs("turns.role").alias("costs")).alias("part"))
     parts = parts.groupBy("conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
     schema = f"conv_id {id_type}, block bigint, part int, parts int, before int, after int, repair_cost double"
     borders = scratch.save(parts.mapInArrow(_borders, schema), "borders")
 
-    both = turns.select("conv_id", "block", in_order("text").alias("turn")).unionByName(
+    both = turns.select("conv_id", "block", F.struct("place", "role", "text").alias("turn")).unionByName(
         borders.select("conv_id", "block", F.struct(*BORDER).alias("border")), allowMissingColumns=True
     )
-    whole = both.groupBy("conv_id", "block").agg(F.sort_array(F.collect_set("turn")).alias("turns"), F.max("border").alias("border"))
+    whole = both.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.max("border").alias("border"))
 
     @F.pandas_udf("roles array<string>, rendered string")
     def render(roles: pd.Series, texts: pd.Series, border: pd.DataFrame) -> pd.DataFrame:

@@ -155,11 +155,26 @@ def test_repaired_roles_cost_the_least():
             before = role
 
 
-def test_chats_render_with_odd_rows(spark):
+@pytest.mark.parametrize("size", [1, 2, 1024])
+def test_chats_render_with_odd_rows(spark, monkeypatch, size):
+    monkeypatch.setattr(chat, "PART_TURNS", size)
     rows = [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, 1, "user", None), (1, None, None, "end"), (2, 5000, "assistant", "b"), (2, 3, "system", "a")]
     got = {(r.conv_id, r.part): r.rendered for r in chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
-    assert got[1, 0] + got[1, 1] == "<|user|>\nhi\n<|end|>\n<|assistant|>\nend<|end|>\n"
-    assert got[2, 0] + got[2, 1] == "<|system|>\na<|end|>\n<|user|>\n<|end|>\n<|assistant|>\nb<|end|>\n"
+    assert len(got) == {1: 5, 2: 3, 1024: 2}[size]
+    whole = {i: "".join(got[k] for k in sorted(got) if k[0] == i) for i in (1, 2)}
+    assert whole[1] == "<|user|>\nhi\n<|end|>\n<|assistant|>\nend<|end|>\n"
+    assert whole[2] == "<|system|>\na<|end|>\n<|user|>\n<|end|>\n<|assistant|>\nb<|end|>\n"
+
+
+def test_turns_without_numbers_are_cut_into_parts(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART_TURNS", 100)
+    # made-up turns: one long conversation whose numbers are missing or restart, beside short ones
+    rows = [(None, None if k % 2 else k % 6, "user", f"t{k:04}") for k in range(2050)] + [(k, 0, "user", "hi") for k in range(50)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = sorted((r for r in chat.format_chats(turns).collect() if r.conv_id is None), key=lambda r: r.part)
+    assert [r.turns for r in got] == [100] * 20 + [50]
+    ordered = sorted(rows[:2050], key=lambda r: (r[1] is None, r[1] or 0, r[3]))
+    assert "".join(r.rendered for r in got) == "<|user|>\n" + "\n".join(r[3] for r in ordered) + "<|end|>\n"
 
 
 def test_context_limits_equal_sums(spark):
