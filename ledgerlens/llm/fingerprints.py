@@ -1,6 +1,6 @@
 """Document fingerprints that tell how two versions differ: invertible Bloom lookup tables of paragraph digests.
 
-A text is cut into lines and long lines into parts; each part's 64-bit digest goes to three
+A text is cut into lines and long lines into parts, shorter ones if both texts are short; each part's 64-bit digest goes to three
 cells of a table, where digests are joined by exclusive or. Subtracting two texts' tables
 leaves only the digests in which they differ, and peeling cells that hold a single digest
 recovers them one by one. When peeling gets stuck, the table was too small for the
@@ -16,8 +16,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Parts of a text: a line, at most so many characters of it, and line ends.
-PART = r"[^\n]{1,200}+|\n+"
+#: Characters of a line that one part holds, at most: in the shortest texts, and in long ones.
+SHORTEST, LONGEST = 8, 200
+#: Parts that a text of one line has at least, unless they would be shorter than that.
+LEAST_PARTS = 16
 #: Digests of a text that one table is made for; a long text has several tables.
 PER_TABLE = 5
 #: Cells of a table; a multiple of three, below 64.
@@ -30,9 +32,16 @@ FINGERPRINT_CELLS = 12
 ORDERED = 5_000
 
 
-def digests(text: Column) -> Column:
-    """Distinct digests of a text's parts, which together cover the whole text."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PART), F.lit(0)), lambda part: F.xxhash64(part)))
+def part_length(*texts: Column) -> Column:
+    """Characters of a part when these texts are compared; short texts need short parts to have any in common."""
+    chars = F.greatest(F.lit(0), *map(F.length, texts))
+    return F.greatest(F.lit(SHORTEST), F.least(F.lit(LONGEST), F.floor(chars / LEAST_PARTS))).cast("int")
+
+
+def digests(text: Column, length: Column) -> Column:
+    """Distinct digests of a text's parts, lines cut to ``length`` and line ends, which together cover the whole text."""
+    part = F.concat(F.lit(r"[^\n]{1,"), length.cast("string"), F.lit(r"}+|\n+"))
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, part, F.lit(0)), lambda part: F.xxhash64(part)))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -194,16 +203,20 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
         "doc_id",
         n.cast("bigint").alias("n_chars"),
         F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
-        digests(F.col("text")).alias("own"),
-        digests(edited).alias("edited"),
-        digests(F.col("next_text")).alias("next"),
+        digests(F.col("text"), F.lit(LONGEST)).alias("own"),
+        digests(edited, F.lit(LONGEST)).alias("edited"),
+        *(
+            F.array(*(digests(t, part_length(F.col("text"), other)) for t in (F.col("text"), other))).alias(name)
+            for name, other in (("with_edited", edited), ("with_next", F.col("next_text")))
+        ),
     )
-    near = likeness(F.col("own"), F.col("edited"), F.col("next"))
+    near_edited, near_next = (likeness(F.col(pair)[0], F.col(pair)[1])[0] for pair in ("with_edited", "with_next"))
     return parts.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
         fingerprint(F.col("own")).alias("fingerprint"),
         fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        near.alias("near"),
-    ).select("*", F.col("near")[0].alias("near_edited"), F.col("near")[1].alias("near_next")).drop("near")
+        near_edited.alias("near_edited"),
+        near_next.alias("near_next"),
+    )

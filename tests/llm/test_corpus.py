@@ -105,13 +105,19 @@ def test_quality_scores_tell_held_out_noise(spark):
 def test_fingerprint_likeness_is_the_share_of_parts(spark):
     rows = [(i, t if t is None else t[:3000].replace("w1", "\nw1")) for i, t in texts(4, copies=12)]
     got = {r.doc_id: r for r in fingerprints.fingerprint_edits(frame(spark, rows)).collect()}
-    parts = [set(re.findall(r"[^\n]{1,200}|\n+", t or "")) for _, t in rows]
     for k, (i, t) in enumerate(rows):
-        own, following = parts[k], parts[(k + 1) % len(rows)]
+        pair = t or "", rows[(k + 1) % len(rows)][1] or ""
+        length = max(8, min(200, max(map(len, pair)) // 16))
+        own, following = (set(re.findall(rf"[^\n]{{1,{length}}}|\n+", x)) for x in pair)
         assert got[i].n_chars == len(t or "")
         assert got[i].near_next == pytest.approx(len(own & following) / len(own | following) if own | following else 1)
 
 
+def test_short_texts_are_like_their_edits(spark):
+    rows = [(k, " ".join(random.Random(k).choices(WORDS, k=k))) for k in (4, 10, 25, 50)]
+    assert all(r.near_edited > 0.3 for r in fingerprints.fingerprint_edits(frame(spark, rows)).collect())
+
+
 def test_cover_tree_search_equals_brute_force():
     pick = np.random.default_rng(5)
     data = np.rint(pick.normal(size=(900, 6)) * 9 + pick.integers(0, 4, (900, 1)) * 20)
