@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 #: White space between words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE_BYTES = b" \t\n\x0b\x0c\r"
@@ -143,3 +144,15 @@ def in_small_batches(documents: DataFrame) -> DataFrame:
     """
     documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
     return documents
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python few texts at a time in the jobs that run inside; the session's own setting returns afterwards."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, TEXTS_AT_ONCE)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
