@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import chat, fingerprints, main_text, mixing, near_duplicates, packing, quality, token_lengths, tokens, vector_search
+from ledgerlens.llm import (
+    chat,
+    collocations,
+    fingerprints,
+    main_text,
+    mixing,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    token_lengths,
+    tokens,
+    vector_search,
+)
+from ledgerlens.llm.personal_examples import labelled_examples
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -76,3 +90,17 @@ def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     pages = _table(spark, tables, "pages")
     return main_text.main_text(pages, main_text.fit_main_text(pages)).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what is written in full, and all spans."""
+    found = personal_data.personal_data(_table(spark, tables, "documents"), personal_data.fit_tagger(labelled_examples()))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.written and s.kind = '{k}')) as bigint)").alias(f"n_{k}") for k in personal_data.KINDS]
+    digest = F.sha2(F.expr(listed("filter(spans, s -> s.written)")), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), F.expr(listed("spans")).alias("spans"))
+
+
+def document_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    return collocations.collocations(_table(spark, tables, "documents"), least=100, top=2000)
