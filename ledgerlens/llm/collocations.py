@@ -4,9 +4,10 @@ Every place in a text begins a suffix. Suffixes go to tasks by their leading wor
 task splits its suffixes by a three-way quicksort, word by word: the part that equals the pivot
 is one phrase, and its size is the phrase's count. Parts below the least count are given up at once.
 
-Three things keep the shuffle small and even: a suffix ends at the first word that is itself too
-rare, each task adds up equal suffixes before it sends them, and a suffix that begins with words
-found everywhere is routed by its further words too, so that no leading words fill one task.
+Four things keep the shuffle small and even: a suffix ends at the first word that is itself too
+rare, each task adds up equal suffixes before it sends them, the most frequent words are sent as
+two-byte codes, and a suffix that begins with words found everywhere is routed by its further
+words too, so that no leading words fill one task.
 """
 
 from __future__ import annotations
@@ -30,11 +31,13 @@ LONGEST = 5
 #: Bytes of text whose equal suffixes are added up together.
 SLICE_BYTES = 8 << 20
 #: Words that one task sorts, about.
-ROUTED = 2_000_000
+ROUTED = 500_000
 #: A word is common if it makes up more than this share of all words, so there are at most 500 of them.
 COMMON = 0.002
 #: Size of the table of frequent words' hashes. Beyond some ten million frequent words it lets rare ones pass, which only costs time.
 FILTER_BITS = 1 << 26
+#: Words that have a two-byte code. Code 0 ends a suffix, code 1 stands for any other word.
+CODED = (1 << 16) - 2
 
 _ENDS = np.isin(np.arange(256), np.frombuffer(PIECE_ENDS, np.uint8))
 _CLASSES = np.where(_ENDS | np.isin(np.arange(256), (9, 32)), 0, 1).astype(np.uint8)
@@ -84,8 +87,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([lang, text.cast(pa.string()), pa.array(distinct.view(np.int64)), counts], ["lang", "word", "key", "n"])
 
 
-def _suffixes(words: Words, keys: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct suffixes of at least two frequent words, a row for each place in them (0: ended), and their counts."""
+def _suffixes(words: Words, keys: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct suffixes of at least two frequent words: a row for each place in them (0: ended), where one begins, and their counts."""
     bit = keys % np.uint64(FILTER_BITS)
     known = (frequent[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
     ends = np.concatenate([[0], np.cumsum(_ENDS[words.data])])
@@ -99,9 +102,24 @@ def _suffixes(words: Words, keys: np.ndarray, frequent: np.ndarray) -> tuple[np.
     for depth in range(1, LONGEST):
         alive = alive & follows[start + depth]
         table[depth] = np.where(alive, padded[start + depth], 0)
-    table = table[:, np.lexsort(table[::-1])]
+    order = np.lexsort(table[::-1])
+    table = table[:, order]
     first = np.flatnonzero(np.append(True, (table[:, 1:] != table[:, :-1]).any(axis=0))) if len(start) else start
-    return table[:, first], np.diff(np.append(first, len(start)))
+    return table[:, first], start[order][first], np.diff(np.append(first, len(start)))
+
+
+def _packed(codes: np.ndarray, table: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Suffixes as compressed codes and counts, and the keys of words without a code."""
+    planes = codes.astype("<u2").reshape(-1, 1).view(np.uint8).T  # low bytes, then high bytes
+    return pa.compress(planes.tobytes() + counts.astype("<u4").tobytes(), "zstd", asbytes=True), table[codes == 1].tobytes()
+
+
+def _unpacked(size: int, packed: bytes, others: bytes, coded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    raw = np.frombuffer(pa.decompress(packed, size * (2 * LONGEST + 4), "zstd"), np.uint8)
+    codes = raw[: 2 * LONGEST * size].reshape(2, -1).T.copy().view("<u2").reshape(LONGEST, size)
+    table = coded[codes]
+    table[codes == 1] = np.frombuffer(others, np.uint64)
+    return table, raw[2 * LONGEST * size :].view("<u4").astype(np.int64)
 
 
 def _routes(table: np.ndarray, common: np.ndarray, routes: int) -> np.ndarray:
@@ -121,13 +139,13 @@ def count_phrases(table: np.ndarray, counts: np.ndarray, least: int, common: np.
 
     :param table: a row for each place in a suffix, 0 where it has ended.
     """
-    everywhere = np.isin(table, common)
+    everywhere = set(common.tolist())
     parts = [(np.arange(table.shape[1]), [], True)]
     while parts:
         at, before, shared = parts.pop()
         depth = len(before)
         if int(counts[at].sum()) < least:
-            at = at[everywhere[depth, at]] if shared else at[:0]
+            at = at[np.isin(table[depth, at], common)] if shared else at[:0]
         if not len(at):
             continue
         words = table[depth, at]
@@ -137,7 +155,7 @@ def count_phrases(table: np.ndarray, counts: np.ndarray, least: int, common: np.
         if not pivot:
             continue
         phrase, n = [*before, int(pivot)], int(counts[equal].sum())
-        shared = shared and bool(everywhere[depth, equal[0]])
+        shared = shared and phrase[-1] in everywhere
         if depth and (n >= least or shared):
             yield phrase, n
         if depth + 1 < table.shape[0] and (n >= least or shared):
@@ -154,28 +172,32 @@ def phrase_counts(documents: DataFrame, words: DataFrame, least: int, scratch: S
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     common = np.array([r.key for r in words.filter(F.col("n") > total * COMMON).select("key").collect()], np.int64).view(np.uint64)  # 500 at most
     routes = max(documents.sparkSession.sparkContext.defaultParallelism, total // ROUTED)
+    most = words.orderBy(F.desc("n"), "key").limit(CODED).select("key").collect()
+    coded = np.concatenate([np.zeros(2, np.uint64), np.array([r.key for r in most], np.int64).view(np.uint64)])
+    by_key = np.argsort(coded[2:]) + 2
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, found, keys in _keyed_words(batches):
-            table, counts = _suffixes(found, keys, frequent)
+            table, start, counts = _suffixes(found, keys, frequent)
             if not len(counts):
                 continue
+            near = by_key[np.minimum(np.searchsorted(coded[by_key], keys), len(by_key) - 1)]
+            code = np.append(np.where(coded[near] == keys, near, 1), np.zeros(LONGEST, np.int64))
+            codes = np.where(table > 0, code[start + np.arange(LONGEST)[:, None]], 0)
             route = _routes(table, common, routes)
             order = np.argsort(route, kind="stable")
             ends = np.flatnonzero(np.append(np.diff(route[order]) > 0, True)) + 1
-            rows = [
-                (int(route[part[0]]), np.concatenate([table[:, part].ravel(), counts[part].astype(np.uint64)]).tobytes())
-                for part in np.split(order, ends[:-1])
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.binary()), strict=True)], ["route", "suffixes"])
+            parts = np.split(order, ends[:-1])
+            rows = [(int(route[p[0]]), len(p), *_packed(codes[:, p], table[:, p], counts[p])) for p in parts]
+            types = {"route": pa.int64(), "size": pa.int64(), "packed": pa.binary(), "others": pa.binary()}
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types.values(), strict=True)], list(types))
 
     def split(group: pd.DataFrame) -> pd.DataFrame:
-        tables = [np.frombuffer(s, np.uint64).reshape(LONGEST + 1, -1) for s in group["suffixes"]]
-        whole = np.concatenate(tables, axis=1)
-        found = list(count_phrases(whole[:LONGEST], whole[LONGEST].astype(np.int64), least, common))
+        tables, counts = zip(*(_unpacked(*row, coded) for row in group[["size", "packed", "others"]].itertuples(index=False)), strict=True)
+        found = list(count_phrases(np.concatenate(tables, axis=1), np.concatenate(counts), least, common))
         return pd.DataFrame({"words": [np.array(p, np.uint64).view(np.int64) for p, _ in found], "n": [n for _, n in found]})
 
-    sent = documents.select("lang", "text").mapInArrow(send, "route bigint, suffixes binary")
+    sent = documents.select("lang", "text").mapInArrow(send, "route bigint, size bigint, packed binary, others binary")
     parts = sent.groupBy("route").applyInPandas(split, "words array<bigint>, n bigint")
     return scratch.save(parts.groupBy("words").agg(F.sum("n").alias("n")).filter(F.col("n") >= least), "phrases")
 
