@@ -176,7 +176,6 @@ def draw_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
 
     Texts stay whole: a document that a source's target would cut is drawn if at least half of it is due.
     """
-    draws = mix.select("doc_id", F.explode(F.filter("draws", lambda d: d["words"] * 2 >= F.col("size"))).alias("draw"))
-    columns = [documents[c] for c in documents.columns]
-    drawn = documents.join(draws, "doc_id").select(*columns, "draw.shard", "draw.place")
-    return drawn.repartition("shard").sortWithinPartitions("shard", "place").drop("shard", "place")
+    draws = mix.select("doc_id", F.explode(F.filter("draws", lambda d: d["words"] * 2 >= F.col("size"))).alias("_draw"))
+    drawn = documents.join(draws, "doc_id").repartition("_draw.shard").sortWithinPartitions("_draw.shard", "_draw.place")
+    return drawn.select(*documents.columns)

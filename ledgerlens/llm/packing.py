@@ -10,7 +10,8 @@ entries as a sequence has tokens, so the plan's cost doesn't depend on the corpu
 3. Actual lengths take the places of the rounded ones.
 4. Small pieces go best-fit into the gaps, then into sequences of their own.
 
-Spark then ranks the pieces of each length and looks up where each rank goes.
+Each task numbers its pieces of each length while it tokenises. With the tasks' counts this gives a
+piece's rank among all of its length, and the plan says where each rank goes; token ids stay where they were written.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +33,6 @@ from ledgerlens.scratch import Scratch
 GROUPS = 1000
 #: Pieces above this share of a sequence are large; at most three of them fit in one.
 LARGE = 0.25
-#: Pieces that one task ranks, about.
-RANKED = 50_000
 
 
 @dataclass
@@ -150,12 +150,14 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int) -> DataFra
 
     :param documents: ``doc_id`` and ``text``; a null text is empty.
     :param tokenizer: a tokenizer file whose tokenizer drops white space.
-    :return: ``doc_id``, ``piece`` from 0, ``start`` (the document's tokens before it), ``length``
-        and ``ids``, unsigned little-endian 32-bit numbers. Each document ends with id 0.
+    :return: ``doc_id``, ``piece`` from 0, ``start`` (the document's tokens before it), ``length``,
+        ``ids``, unsigned little-endian 32-bit numbers, the ``task`` that cut the piece, and ``nth``, its number from 0 among
+        the task's pieces of that length. Each document ends with id 0.
     """
     get = tokenizer_on_workers(documents, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for at, data, offsets in text_slices(batch.column(1)):
                 ids, first = get().encode(data, offsets)
@@ -165,44 +167,50 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int) -> DataFra
                 piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 start = piece * capacity
                 length = np.minimum(capacity, lengths[doc] - start)
+                order = np.argsort(length, kind="stable")
+                counts = np.bincount(length, minlength=capacity + 1)
+                nth = np.empty(len(doc), np.int64)
+                nth[order] = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts - seen, counts)
+                seen += counts
                 ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32) * 4  # pieces follow one another in ids
                 values = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(lengths)).take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), values],
-                    ["doc_id", "piece", "start", "length", "ids"],
+                    [
+                        batch.column(0).slice(at, len(lengths)).take(pa.array(doc)),
+                        *map(pa.array, (piece.astype(np.int32), start, length)),
+                        values,
+                        *map(pa.array, (np.full(len(doc), task, np.int32), nth)),
+                    ],
+                    ["doc_id", "piece", "start", "length", "ids", "task", "nth"],
                 )
 
-    return in_small_batches(documents).select("doc_id", "text").mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary, task int, nth bigint"
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
     """Give every piece its ``sequence_id`` and ``offset``.
 
-    :param pieces: ``doc_id``, ``piece`` and ``length``, 1 to ``capacity``; other columns stay. It is read
-        twice, so it should be a written table. Repeated rows are packed as often as they occur.
+    :param pieces: a written table with ``length``, 1 to ``capacity``, ``task`` and ``nth`` as :func:`token_pieces`
+        gives them; other columns stay. Repeated rows are packed as often as they occur.
     """
-    parts = max(1, -(-pieces.count() // RANKED))
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)).cast("int"))
-    sizes = scratch.save(dealt.groupBy("length", "part").agg(F.count("*").alias("n")), "lengths")
+    sizes = scratch.save(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "lengths")
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in sizes.groupBy("length").agg(F.sum("n")).collect():  # at most `capacity` rows
         counts[length] = n
     plan = plan_packing(counts, capacity)
 
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    ranked = (
-        dealt.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")) - 1)
-        .join(offsets, ["length", "part"])
-        .withColumn("rank", F.col("rank") + F.col("before"))
-    )
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = scratch.save(sizes.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), "before")
+    ranked = pieces.join(before, ["length", "task"]).withColumn("rank", F.col("nth") + F.col("before"))
 
     @F.pandas_udf("sequence_id bigint, offset bigint")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
         sequence, offset = plan.places(length.to_numpy(), rank.to_numpy())
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    return ranked.withColumn("place", place("length", "rank")).select(*pieces.columns, "place.*")
+    columns = [c for c in pieces.columns if c not in ("task", "nth")]
+    return ranked.withColumn("place", place("length", "rank")).select(*columns, "place.*")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
@@ -220,12 +228,5 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048) -
 def placements(documents: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """As :func:`pack_documents`, with ``ids_crc32``, the checksum of a piece's ids, in place of the ids."""
     scratch = Scratch(documents.sparkSession, "packing")
-    pieces = token_pieces(documents, tokenizer, capacity).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    pieces = token_pieces(documents, tokenizer, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack(scratch.save(pieces, "pieces"), capacity, scratch)
-
-
-def sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces to one row per sequence: ``sequence_id``, ``ids`` and ``doc_ids`` in order."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    ids = F.expr("aggregate(p.ids, cast('' as binary), (joined, ids) -> concat(joined, ids))")
-    return packed.groupBy("sequence_id").agg(pieces.alias("p")).select("sequence_id", ids.alias("ids"), F.col("p.doc_id").alias("doc_ids"))
