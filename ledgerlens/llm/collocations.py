@@ -29,7 +29,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Words of a phrase, at most.
 LONGEST = 5
 #: Bytes of text whose equal suffixes are added up together.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 6 << 20
 #: Words that one task sorts, about.
 ROUTED = 500_000
 #: A word is common if it makes up more than this share of all words, so there are at most 500 of them.
@@ -172,7 +172,10 @@ def phrase_counts(documents: DataFrame, words: DataFrame, least: int, scratch: S
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     common = np.array([r.key for r in words.filter(F.col("n") > total * COMMON).select("key").collect()], np.int64).view(np.uint64)  # 500 at most
     routes = max(documents.sparkSession.sparkContext.defaultParallelism, total // ROUTED)
-    most = words.orderBy(F.desc("n"), "key").limit(CODED).select("key").collect()
+    level = F.floor(8 * F.log2("n"))
+    sizes = sorted(words.groupBy(level.alias("level")).count().collect(), reverse=True)  # a few hundred rows
+    lowest = max([r.level + 1 for r, n in zip(sizes, np.cumsum([r["count"] for r in sizes]), strict=True) if n > CODED], default=0)
+    most = words.filter(level >= lowest).select("key").collect()  # CODED at most
     coded = np.concatenate([np.zeros(2, np.uint64), np.array([r.key for r in most], np.int64).view(np.uint64)])
     by_key = np.argsort(coded[2:]) + 2
 
