@@ -18,10 +18,15 @@ from ledgerlens.plans import fraud as fr
 from ledgerlens.plans import macro as mc
 from ledgerlens.plans import quality as qc
 from ledgerlens.plans import reports as rp
+from ledgerlens.plans import rules
 from ledgerlens.plans import transactions as tx
 from ledgerlens.plans import warehouse as wh
 from ledgerlens.plans.ledger import ledger_rows, transform_transactions as _transform
+from ledgerlens.plans.load import analysis_views
 from ledgerlens.plans.load import load_warehouse as _load_warehouse
+from ledgerlens.plans.parity import view_parity
+from ledgerlens.plans.published import Warehouse
+from ledgerlens.plans.quarantine import quarantine
 from ledgerlens.session import concurrently, scratch_path
 from ledgerlens.sources.common import read_table, write_parquet
 from ledgerlens.sources.complaints import complaints_table as _complaints_table
@@ -142,15 +147,36 @@ def macro_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _macro_series(macro_observations(spark, tables_dir))
 
 
-def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _publish_clean(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, DataFrame, DataFrame]:
+    """Publish the corrected exports; the warehouse, and the ledger and complaints that it was loaded from."""
     rows = read_table(spark, tables_dir, CLEAN_TRANSACTIONS)
-    return _load_warehouse(
-        spark,
-        rows,
-        materialize(_transform(stage_transactions(rows))),
-        _complaints_table(stage_complaints(read_table(spark, tables_dir, CLEAN_COMPLAINTS))),
-        scratch_path(spark, "warehouse"),
-    )
+    numbered = materialize(_transform(stage_transactions(rows)))
+    clean_complaints = _complaints_table(stage_complaints(read_table(spark, tables_dir, CLEAN_COMPLAINTS)))
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    _load_warehouse(spark, rows, numbered, clean_complaints, warehouse.folder)
+    return warehouse, numbered, clean_complaints
+
+
+def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    warehouse, _, _ = _publish_clean(spark, tables_dir)
+    return warehouse.table("fact_transactions")
+
+
+def warehouse_view_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each view over the published warehouse held against the analysis of the same name over the ledger."""
+    warehouse, numbered, clean_complaints = _publish_clean(spark, tables_dir)
+    analyses = {
+        "monthly_volume": tx.monthly_volume(numbered),
+        "fraud_share_by_type": fr.fraud_share_by_type(numbered),
+        "complaints_by_year_month": cp.complaints_by_year_month(clean_complaints),
+        "balance_anomalies": tx.balance_anomalies(numbered),
+    }
+    return view_parity(analysis_views(warehouse.tables()), analyses)
+
+
+def quarantine_faulty_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions and complaints that the warehouse load would fail on, with their reasons; the others are written for it."""
+    return quarantine(_transform(staged(spark, tables_dir)), staged_complaints(spark, tables_dir), scratch_path(spark, "quarantine"))
 
 
 # ---- quality ----------------------------------------------------------------
@@ -315,6 +341,19 @@ def rule_posterior(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.rule_posterior(ledger(spark, tables_dir))
 
 
+def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions that at least two fraud rules flag."""
+    rows = transformed(spark, tables_dir)
+    alerts = rules.fraud_alerts(rows, materialize(rules.amount_limits(rows)))
+    return alerts.select("transaction_id", "step", "type", "amount", "name_orig", "name_dest", "is_fraud", *rules.RULES, "flag_count")
+
+
+def fraud_rule_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the fraud rules against the labels."""
+    rows = ledger(spark, tables_dir)
+    return rules.rule_scorecard(rows, materialize(rules.amount_limits(rows)))
+
+
 def fraud_rate_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.fraud_rate_by_period(ledger(spark, tables_dir))
 
@@ -479,7 +518,7 @@ def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
         "fact_transactions": wh.fact_transactions(rows, types, accounts),
         "complaints": complaints(spark, tables_dir),
     }
-    _register(spark, tables)
+    _register(tables)
     names = list(tables) + VIEW_NAMES
     query = " UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in names)
     return spark.sql(query)

@@ -1,160 +1,58 @@
 """Gap-free row numbering without a single-partition window.
 
-Two shapes occur:
+Rows are range-partitioned and sorted over many tasks and written once with their task and
+their place in it. The tasks' row counts, one small row each, give the number that each task starts with.
 
-* :func:`number_rows_by_key` numbers every row 1..N in ascending order of a
-  dense integer key (such as a line number), where rows repeating a key are
-  identical copies that must get consecutive numbers.
-* :func:`number_distinct_sorted` numbers distinct values 1..k in ascending
-  order (any orderable type, strings in code-point order).
-
-Both compute per-block (or per-partition) counts, turn them into offsets with a
-window over that small table, and add the offsets back with a join whose small
-side has a proven bound.
+* :func:`number_rows_by_key` numbers every row 1..N in ascending order of a key.
+* :func:`number_distinct_sorted` numbers distinct values 1..k in ascending order (strings in code-point order).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import bounded_broadcast, materialize
+from ledgerlens.operators.joins import materialize
 
-# Rows per numbering block for dense integer keys.
-DEFAULT_BLOCK_SIZE = 1 << 20
-# Copies of one row above which they are generated in parallel chunks.
-COPY_CHUNK = 1 << 20
 _POS_BITS = 33
 _POS_MASK = (1 << _POS_BITS) - 1
 
 
-def _offsets(counts: DataFrame, part_col: str, count_col: str, start_col: str) -> DataFrame:
-    """Exclusive running sum of ``count_col`` in ascending ``part_col`` order.
+def sorted_over_tasks(rows: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """The rows as a written table, with the task (``_part``) that sorted them and their place in it (``_pos``).
 
-    ``counts`` has one row per block or partition, so the global window runs
-    over a small table.
+    Equal rows are dealt over tasks too, by where they were read, so one value on half of the rows doesn't fill a task.
+    Writing the table fixes the sampled bounds between tasks.
     """
-    w = Window.orderBy(F.col(part_col).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.withColumn(start_col, F.coalesce(F.sum(count_col).over(w), F.lit(0)).cast("long"))
-
-
-def number_rows_by_key(
-    df: DataFrame,
-    key: str,
-    id_col: str,
-    block_size: int = DEFAULT_BLOCK_SIZE,
-) -> DataFrame:
-    """Add ``id_col`` numbering all rows 1..N in ascending ``key`` order.
-
-    Rows fall in blocks of consecutive key values (sized for about
-    ``block_size`` rows, and at least four blocks per core). Row counts per
-    block, a small table, give each block's offset. When every block holds at
-    most a few times ``block_size`` rows, a window per block numbers its rows
-    directly. Otherwise a group of copies may be huge, so identical rows are
-    first collapsed with a map-side-combined count; the window then gives each
-    distinct row the number of copies before it, and copies are generated back
-    in parallel chunks. No group of copies ever lands whole in one sort.
-
-    Rows without a key come last. The result is deterministic: ids do not depend on partitioning or on
-    recomputation. The key should be dense (as line numbers are) for balanced
-    blocks; correctness does not depend on it.
-    """
-    cols = df.columns
-    others = [c for c in cols if c != key]
-    spark = df.sparkSession
-    # Block width from the key's span: about ``block_size`` rows per block and
-    # at least a few blocks per core, so the per-block windows run in parallel.
-    lo, hi, n = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
-    if n == 0:
-        return df.select(F.lit(None).cast("long").alias(id_col), *cols).where(F.lit(False))
-    lo, hi = (0, 0) if lo is None else (lo, hi)
-    target_blocks = max(4 * spark.sparkContext.defaultParallelism, -(-n // block_size))
-    width = max(1, -(-(hi - lo + 1) // target_blocks))
-    block = F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("long")
-
-    # Rows per block, including copies: a narrow aggregation of one column.
-    block_rows = df.select(block.alias("_block")).groupBy("_block").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets, _ = bounded_broadcast(_offsets(block_rows, "_block", "_rows", "_block_start"))
-    starts = offsets.select(F.col("_block").alias("_of"), "_block_start")
-    max_block_rows = offsets.agg(F.max("_rows")).first()[0] or 0
-
-    in_order = [F.col(key).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in others]]
-    if max_block_rows <= 4 * block_size:
-        # Every block, and so every group of copies, fits one task: number the
-        # rows of each block directly; copies sort next to each other.
-        per_block = Window.partitionBy("_block").orderBy(*in_order)
-        return (
-            df.withColumn("_block", block)
-            .withColumn("_pos", F.row_number().over(per_block))
-            .join(starts, F.col("_block").eqNullSafe(F.col("_of")))
-            .select((F.col("_block_start") + F.col("_pos")).cast("long").alias(id_col), *cols)
-        )
-
-    # Some block is far larger than planned, so a group of copies may be huge:
-    # collapse copies with a map-side-combined count before any sort.
-    distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_block", block)
-    in_block = Window.partitionBy("_block").orderBy(*in_order).rowsBetween(Window.unboundedPreceding, -1)
-    numbered = (
-        distinct_rows.withColumn("_before", F.coalesce(F.sum("_copies").over(in_block), F.lit(0)))
-        .join(starts, F.col("_block").eqNullSafe(F.col("_of")))
-        .withColumn("_first", F.col("_block_start") + F.col("_before") + F.lit(1))
-        .select("_first", "_copies", *cols)
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.withColumn("_read", F.monotonically_increasing_id()).repartitionByRange(partitions, *order, F.col("_read"))
+    tagged = spread.sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    return materialize(
+        tagged.select(*rows.columns, F.shiftright("_at", _POS_BITS).cast("int").alias("_part"), F.col("_at").bitwiseAND(F.lit(_POS_MASK)).alias("_pos"))
     )
 
-    def expand(frame: DataFrame, lo: F.Column, hi: F.Column) -> DataFrame:
-        return frame.select("_first", *cols, F.explode(F.sequence(lo, hi)).alias("_k")).select(
-            (F.col("_first") + F.col("_k")).alias(id_col), *cols
-        )
-
-    # A very large group of copies exists: generate its copies in chunks spread
-    # over many tasks instead of one.
-    numbered = materialize(numbered)
-    light = expand(numbered.where(F.col("_copies") <= COPY_CHUNK), F.lit(0).cast("long"), F.col("_copies") - 1)
-    heavy_chunks = numbered.where(F.col("_copies") > COPY_CHUNK).select(
-        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / COPY_CHUNK).cast("long"))).alias("_chunk")
-    )
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    heavy = heavy_chunks.repartition(parallelism, key, "_chunk")
-    heavy = expand(
-        heavy,
-        F.col("_chunk") * COPY_CHUNK,
-        F.least((F.col("_chunk") + 1) * COPY_CHUNK, F.col("_copies")) - 1,
-    )
-    return light.unionByName(heavy)
-
-
-def number_distinct_sorted(
-    keys: DataFrame,
-    key: str,
-    id_col: str,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Number the distinct non-null values of ``keys[key]`` 1..k in ascending order.
-
-    The values are range-partitioned and sorted, each is tagged with its
-    partition and position, and that is materialised (range bounds are sampled, so recomputing
-    could move them). Per-partition counts (at most ``num_partitions`` rows)
-    become offsets, broadcast back. No step holds more than one range
-    partition. Returns ``(id_col, key)``.
+
+def _numbered(tagged: DataFrame, id_col: str, first: int) -> DataFrame:
+    counts = sorted(tuple(r) for r in tagged.groupBy("_part").count().collect())  # a row for each task
+    starts = accumulate((n for _, n in counts), initial=first)
+    offsets = tagged.sparkSession.createDataFrame([(p, s) for (p, _), s in zip(counts, starts)], "_part int, _start long")
+    columns = [c for c in tagged.columns if c not in ("_part", "_pos")]
+    return tagged.join(F.broadcast(offsets), "_part").select((F.col("_start") + F.col("_pos")).alias(id_col), *columns)
+
+
+def number_rows_by_key(df: DataFrame, key: str, id_col: str, first: int = 1, partitions: int | None = None) -> DataFrame:
+    """Add ``id_col`` numbering all rows from ``first`` in ascending ``key`` order.
+
+    Rows that share a key go by their other columns; rows without a key come last. Copies get
+    consecutive ids. Ids don't depend on how the input is partitioned, and keys may have gaps of any size.
     """
-    spark = keys.sparkSession
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_last() for c in [key, *[c for c in df.columns if c != key]]]
+    return _numbered(sorted_over_tasks(df, order, partitions), id_col, first)
+
+
+def number_distinct_sorted(keys: DataFrame, key: str, id_col: str, num_partitions: int | None = None, first: int = 1) -> DataFrame:
+    """Number the distinct non-null values of ``keys[key]`` from ``first`` in ascending order; returns ``(id_col, key)``."""
     values = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    tagged = (
-        values.repartitionByRange(n_parts, F.col(key).asc())
-        .sortWithinPartitions(key)
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    tagged = materialize(
-        tagged.select(
-            key,
-            F.shiftright("_mid", _POS_BITS).alias("_part"),
-            F.col("_mid").bitwiseAND(F.lit(_POS_MASK)).alias("_pos"),
-        )
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range partition: bounded by the partition count.
-    offsets = F.broadcast(_offsets(counts, "_part", "_n", "_start").select("_part", "_start"))
-    return tagged.join(offsets, "_part").select(
-        (F.col("_start") + F.col("_pos") + F.lit(1)).cast("long").alias(id_col), key
-    )
+    return _numbered(sorted_over_tasks(values, [F.col(key).asc()], num_partitions), id_col, first)

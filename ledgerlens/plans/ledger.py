@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerlens.functions.ledger import balance_drain, flag_to_bool, log_amount
-from ledgerlens.operators.numbering import DEFAULT_BLOCK_SIZE, number_rows_by_key
+from ledgerlens.operators.numbering import number_rows_by_key
 from ledgerlens.sources.common import write_parquet
 
 LEDGER_COLUMNS = [
@@ -41,13 +41,13 @@ def ledger_rows(staged: DataFrame) -> DataFrame:
     ).select(*LEDGER_COLUMNS)
 
 
-def transform_transactions(staged: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def transform_transactions(staged: DataFrame) -> DataFrame:
     """Ledger rows with ``transaction_id`` numbering them 1..N in file order.
 
     File order is ascending ``source_row``; copies of a re-delivered line get
     consecutive ids. Ids are the same whatever the partitioning.
     """
-    numbered = number_rows_by_key(ledger_rows(staged), "source_row", "transaction_id", block_size)
+    numbered = number_rows_by_key(ledger_rows(staged), "source_row", "transaction_id")
     return numbered.select("transaction_id", *LEDGER_COLUMNS)
 
 

@@ -3,29 +3,22 @@ write the four reports, in order, stopping at the first failure."""
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from ledgerlens.plans import reports as rp
-from ledgerlens.plans.ledger import ledger_rows, write_transformed
+from ledgerlens.plans.ledger import write_transformed
 from ledgerlens.plans.load import load_warehouse
+from ledgerlens.plans.published import Warehouse
+from ledgerlens.plans.warehouse import fact_as_ledger
 from ledgerlens.sources.common import read_source, write_parquet
 from ledgerlens.sources.complaints import complaints_table, ingest_complaints
 from ledgerlens.sources.macro import read_series_folder
 from ledgerlens.sources.transactions import ingest_transactions, with_line_numbers
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("step_order", T.IntegerType()),
-        T.StructField("step", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("seconds", T.DoubleType()),
-        T.StructField("detail", T.StringType()),
-    ]
-)
+LOG_SCHEMA = "step_order int, step string, status string, rows_written bigint"
 
 
 @dataclass(frozen=True)
@@ -48,10 +41,11 @@ class RefreshInputs:
 
 @dataclass
 class RefreshResult:
-    steps: list[tuple[int, str, str, float, str]] = field(default_factory=list)
+    steps: list[tuple[int, str, str, int | None]] = field(default_factory=list)
     error: BaseException | None = None
 
     def log(self, spark: SparkSession) -> DataFrame:
+        """A row for each step that started: its order and name, ``ok`` or ``failed``, and the rows of its table or report."""
         return spark.createDataFrame(self.steps, LOG_SCHEMA)
 
 
@@ -66,95 +60,67 @@ def refresh_all(spark: SparkSession, inputs: RefreshInputs, out_dir: str, raise_
     """Run every stage in order into ``out_dir``; stop at the first failure.
 
     Layout under ``out_dir``: ``staged/{transactions,complaints,macro}``,
-    ``transformed``, ``warehouse/<table>`` and ``reports/<report>``.
+    ``transformed``, ``warehouse`` and ``reports/<report>``. The reports read the published
+    warehouse. A second run gives the same log, tables and reports.
     """
     out = out_dir.rstrip("/")
-    paths = {
-        "staged_tx": f"{out}/staged/transactions",
-        "staged_cp": f"{out}/staged/complaints",
-        "staged_macro": f"{out}/staged/macro",
-        "transformed": f"{out}/transformed",
-        "warehouse": f"{out}/warehouse",
-    }
-
-    def ingest_macro() -> str:
-        long = read_series_folder(spark, inputs.macro) if inputs.macro_is_folder else spark.read.parquet(inputs.macro)
-        write_parquet(long, paths["staged_macro"])
-        return "loaded"
-
-    def tx_ingest() -> str:
+    staged, transformed = {name: f"{out}/staged/{name}" for name in ("transactions", "complaints", "macro")}, f"{out}/transformed"
+    warehouse = Warehouse(spark, f"{out}/warehouse")
+
+    def written(path: str) -> int:
+        return spark.read.parquet(path).count()
+
+    def transactions() -> int:
         export = read_source(spark, inputs.transactions, inputs.transactions_format)
         if "source_row" not in export.columns:
             export = with_line_numbers(export)
-        c = ingest_transactions(export, paths["staged_tx"])
-        return f"rows_read={c.rows_read} rows_written={c.rows_written}"
+        return ingest_transactions(export, staged["transactions"]).rows_written
 
-    def cp_ingest() -> str:
-        raw = read_source(spark, inputs.complaints, inputs.complaints_format, multi_line=True)
-        c = ingest_complaints(raw, paths["staged_cp"])
-        return f"rows_read={c.rows_read} rows_kept={c.rows_kept}"
+    def macro() -> int:
+        write_parquet(read_series_folder(spark, inputs.macro) if inputs.macro_is_folder else spark.read.parquet(inputs.macro), staged["macro"])
+        return written(staged["macro"])
 
-    def transform() -> str:
-        write_transformed(spark.read.parquet(paths["staged_tx"]), paths["transformed"])
-        return "written"
+    def complaints() -> int:
+        return ingest_complaints(read_source(spark, inputs.complaints, inputs.complaints_format, multi_line=True), staged["complaints"]).rows_kept
 
-    def load() -> str:
-        # The gate's raw-row checks read the typed staged rows under raw names.
-        typed_raw = spark.read.parquet(paths["staged_tx"]).withColumnsRenamed({"is_fraud": "isFraud"})
-        load_warehouse(
-            spark,
-            typed_raw,
-            spark.read.parquet(paths["transformed"]),
-            complaints_table(spark.read.parquet(paths["staged_cp"])),
-            paths["warehouse"],
-        )
-        return "published"
+    def transform() -> int:
+        write_transformed(spark.read.parquet(staged["transactions"]), transformed)
+        return written(transformed)
 
-    def written(report: DataFrame) -> str:
-        return f"rows={report.count()}"
+    def load() -> int:
+        # The gate's raw-row checks read the typed staged rows under raw names.
+        typed_raw = spark.read.parquet(staged["transactions"]).withColumnsRenamed({"is_fraud": "isFraud"})
+        complaint_rows = complaints_table(spark.read.parquet(staged["complaints"]))
+        return load_warehouse(spark, typed_raw, spark.read.parquet(transformed), complaint_rows, warehouse.folder).count()
 
-    def ledger() -> DataFrame:
-        return ledger_rows(spark.read.parquet(paths["staged_tx"]))
+    def report(write: Callable[..., DataFrame], name: str, needs_macro: bool, of_complaints: bool = False) -> Callable[[], int]:
+        def run() -> int:
+            tables = warehouse.tables()
+            source = tables["complaints"] if of_complaints else fact_as_ledger(tables["fact_transactions"], tables["dim_transaction_type"])
+            observations = [spark.read.parquet(staged["macro"])] if needs_macro else []
+            return write(source, *observations, f"{out}/reports/{name}").count()
 
-    def macro() -> DataFrame:
-        return spark.read.parquet(paths["staged_macro"])
+        return run
 
     stages = [
-        ("ingest_transactions", tx_ingest),
-        ("ingest_complaints", cp_ingest),
-        ("ingest_macro_series", ingest_macro),
+        ("ingest_transactions", transactions),
+        ("ingest_macro_series", macro),
+        ("ingest_complaints", complaints),
         ("transform_transactions", transform),
         ("load_warehouse", load),
-        ("fraud_summary_report", lambda: written(rp.fraud_summary_report(ledger(), f"{out}/reports/fraud_summary"))),
-        (
-            "macro_correlation_report",
-            lambda: written(rp.macro_correlation_report(ledger(), macro(), f"{out}/reports/macro_correlations")),
-        ),
-        (
-            "complaint_top_issues_report",
-            lambda: written(
-                rp.complaint_top_issues_report(spark.read.parquet(paths["staged_cp"]), f"{out}/reports/top_issues")
-            ),
-        ),
-        (
-            "complaint_spike_report",
-            lambda: written(
-                rp.complaint_spike_report(
-                    complaints_table(spark.read.parquet(paths["staged_cp"])), macro(), f"{out}/reports/spike_months"
-                )
-            ),
-        ),
+        ("fraud_summary_report", report(rp.fraud_summary_report, "fraud_summary", needs_macro=False)),
+        ("macro_correlation_report", report(rp.macro_correlation_report, "macro_correlations", needs_macro=True)),
+        ("complaint_top_issues_report", report(rp.complaint_top_issues_report, "top_issues", needs_macro=False, of_complaints=True)),
+        ("complaint_spike_report", report(rp.complaint_spike_report, "spike_months", needs_macro=True, of_complaints=True)),
     ]
     result = RefreshResult()
     for order, (name, run) in enumerate(stages, start=1):
-        started = time.perf_counter()
         try:
-            detail = run()
+            result.steps.append((order, name, "ok", run()))
         except Exception as exc:  # the failure is recorded, then the run stops
-            result.steps.append((order, name, "failed", time.perf_counter() - started, f"{type(exc).__name__}: {exc}"))
+            result.steps.append((order, name, "failed", None))
             result.error = exc
             if raise_on_failure:
                 raise RefreshFailed(name, exc, result) from exc
-            return result
-        result.steps.append((order, name, "done", time.perf_counter() - started, str(detail)))
+            break
     return result

@@ -14,7 +14,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # Shared definitions and what they depend on, in dependency order.
-_SHARED = ["staged", "ledger", "transformed", "staged_complaints", "complaints", "monthly_complaints"]
+_SHARED = ["staged", "ledger", "transformed", "judged", "staged_complaints", "complaints", "monthly_complaints"]
 
 
 def _text(name: str) -> str:

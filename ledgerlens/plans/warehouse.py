@@ -1,17 +1,14 @@
-"""Star schema: three dimensions, the fact table and complaints, published as an
-idempotent, validated full refresh."""
+"""Star schema: three dimensions, the fact table and complaints."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ledger import hour_of_day, sim_day, sim_week
 from ledgerlens.operators.joins import bounded_broadcast, frequent_keys, spread_left_join
 from ledgerlens.operators.numbering import number_distinct_sorted
-from ledgerlens.session import scratch_path
+from ledgerlens.session import concurrently
 from ledgerlens.sources.common import write_parquet
 
 FACT_COLUMNS = [
@@ -31,8 +28,6 @@ FACT_COLUMNS = [
     "new_balance_receiver",
 ]
 
-TABLE_NAMES = ["dim_transaction_type", "dim_account", "dim_time", "fact_transactions", "complaints"]
-
 # Lookup tables with at most this many rows are broadcast to the fact scan.
 TYPE_BROADCAST_ROWS = 100_000
 
@@ -43,6 +38,11 @@ def dim_transaction_type(ledger: DataFrame) -> DataFrame:
     return numbered.select(F.col("id").cast("int").alias("id"), "type_name")
 
 
+def account_names(ledger: DataFrame) -> DataFrame:
+    """``name`` of every row's sender and receiver."""
+    return ledger.select(F.col("name_orig").alias("name")).unionByName(ledger.select(F.col("name_dest").alias("name")))
+
+
 def dim_account(ledger: DataFrame) -> DataFrame:
     """Every distinct sender or receiver name, numbered 1..k in code-point order.
 
@@ -50,10 +50,7 @@ def dim_account(ledger: DataFrame) -> DataFrame:
     merchant receiving a large share of rows collapses early; numbering never
     uses a single-partition window.
     """
-    names = ledger.select(F.col("name_orig").alias("name")).unionByName(
-        ledger.select(F.col("name_dest").alias("name"))
-    )
-    return number_distinct_sorted(names, "name", "id").select("id", "name")
+    return number_distinct_sorted(account_names(ledger), "name", "id").select("id", "name")
 
 
 def dim_time(ledger: DataFrame) -> DataFrame:
@@ -116,7 +113,7 @@ def fact_transactions(transformed: DataFrame, types: DataFrame, accounts: DataFr
 def fact_as_ledger(fact: DataFrame, types: DataFrame) -> DataFrame:
     """Ledger-shaped rows over the warehouse (type names restored), so the
     analyses can run on published tables as well as on the raw log."""
-    names = F.broadcast(types.select(F.col("id").alias("transaction_type_id"), F.col("type_name").alias("type")))
+    names = types.select(F.col("id").alias("transaction_type_id"), F.col("type_name").alias("type"))
     return fact.join(names, "transaction_type_id", "left").select(
         "transaction_id",
         "step",
@@ -137,49 +134,26 @@ class LoadError(RuntimeError):
     """The warehouse failed validation; nothing was replaced."""
 
 
-@dataclass
-class WarehouseBuild:
-    tables: dict[str, DataFrame]
-    source_rows: int
+def build_tables(transformed: DataFrame, complaints: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write all five tables below ``folder`` and read them back. Fact rows without a matching name have null ids."""
+    spark = transformed.sparkSession
+    tables = {}
 
+    def write(name: str, df: DataFrame) -> None:
+        df.write.parquet(f"{folder}/{name}")
+        tables[name] = spark.read.parquet(f"{folder}/{name}")
 
-def build_warehouse(spark: SparkSession, transformed: DataFrame, complaints: DataFrame) -> WarehouseBuild:
-    """Build all five tables into a fresh scratch folder and read them back.
-
-    Building into a new folder first means a failed validation leaves the
-    published tables untouched.
-    """
-    build_dir = scratch_path(spark, "warehouse-build")
-    transformed_path = f"{build_dir}/transformed"
-    write_parquet(transformed, transformed_path)
-    ledger = spark.read.parquet(transformed_path)
-    types = dim_transaction_type(ledger)
-    accounts = dim_account(ledger)
-    times = dim_time(ledger)
-    built = {
-        "dim_transaction_type": types,
-        "dim_account": accounts,
-        "dim_time": times,
-    }
-    for name, df in built.items():
-        write_parquet(df, f"{build_dir}/{name}")
-    tables = {name: spark.read.parquet(f"{build_dir}/{name}") for name in built}
-    write_parquet(
-        lookup_fact(ledger, tables["dim_transaction_type"], tables["dim_account"]),
-        f"{build_dir}/fact_lookup",
+    concurrently(
+        lambda: write("dim_transaction_type", dim_transaction_type(transformed)),
+        lambda: write("dim_account", dim_account(transformed)),
+        lambda: write("dim_time", dim_time(transformed)),
+        lambda: write("complaints", complaints),
     )
-    write_parquet(complaints, f"{build_dir}/complaints")
-    tables["fact_lookup"] = spark.read.parquet(f"{build_dir}/fact_lookup")
-    tables["complaints"] = spark.read.parquet(f"{build_dir}/complaints")
-    tables["ledger"] = ledger
-    return WarehouseBuild(tables=tables, source_rows=ledger.count())
-
-
-def publish(tables: dict[str, DataFrame], warehouse_dir: str) -> dict[str, str]:
-    """Overwrite each published table from its validated build."""
-    paths = {}
-    for name in TABLE_NAMES:
-        path = f"{warehouse_dir.rstrip('/')}/{name}"
-        write_parquet(tables[name], path)
-        paths[name] = path
-    return paths
+    write("fact_transactions", lookup_fact(transformed, tables["dim_transaction_type"], tables["dim_account"]))
+    return tables
+
+
+def unmatched_fact_rows(fact: DataFrame) -> int:
+    """Fact rows whose type, sender or receiver has no id."""
+    ids = [F.col(c).isNull() for c in ("transaction_type_id", "sender_account_id", "receiver_account_id")]
+    return fact.where(ids[0] | ids[1] | ids[2]).count()

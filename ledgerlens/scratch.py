@@ -7,14 +7,10 @@ import contextlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.files import delete
 from ledgerlens.session import scratch_path
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-
 class Scratch:
     """Tables written by one run of a job.
 
@@ -41,8 +37,8 @@ class Scratch:
     def release(self, *names: str) -> None:
         """Delete tables that :meth:`save` wrote in this run."""
         for name in names:
-            _delete(self.spark, f"{self.root}/{name}")
+            delete(self.spark, f"{self.root}/{name}")
 
     def _clear(self) -> None:
         with contextlib.suppress(Exception):  # the session may have ended first
-            _delete(self.spark, self.root)
+            delete(self.spark, self.root)

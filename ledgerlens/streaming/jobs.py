@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.files import names
 from ledgerlens.functions.ledger import percent, sim_day
 from ledgerlens.plans.ledger import LEDGER_COLUMNS, ledger_rows
+from ledgerlens.plans.rules import amount_limits, fraud_alerts
 from ledgerlens.sources.complaints import stage_complaints
 from ledgerlens.sources.transactions import stage_transactions
 
@@ -81,6 +83,36 @@ def stream_complaint_ingest(
     _run(writer, available_now)
 
 
+def stream_fraud_alerts(
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    published: DataFrame,
+    out_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Append transactions that at least two fraud rules flag to a Parquet table as they land; exactly once across restarts.
+
+    The rules compare amounts with those of ``published``, an earlier period's ledger rows. These limits are taken
+    when the stream first starts and stay beside its checkpoint, so neither restarts nor later publications change an alert.
+    """
+    limits_path = f"{checkpoint_path.rstrip('/')}-limits"
+    if "_SUCCESS" not in names(spark, limits_path):
+        amount_limits(published).coalesce(1).write.mode("overwrite").parquet(limits_path)
+    rows = ledger_rows(stage_transactions(_file_stream(spark, source, schema, max_files_per_trigger)))
+    alerts = fraud_alerts(rows, spark.read.parquet(limits_path))
+    writer = (
+        alerts.select("source_row", "step", "type", "amount", "name_orig", "name_dest", "r01", "r02", "r05", "flag_count")
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint_path)
+        .option("path", out_path)
+    )
+    _run(writer, available_now)
+
+
 def _counts_writer(out_path: str) -> Callable[[DataFrame, int], None]:
     def write(counts: DataFrame, epoch_id: int) -> None:
         folder = f"{out_path.rstrip('/')}/turn={epoch_id % 2}"

@@ -8,7 +8,7 @@ import pytest
 
 from ledgerlens.functions.ledger import hour_of_day, sim_day, sim_month, sim_week
 from ledgerlens.functions.stats import t_test_p_values
-from ledgerlens.operators.numbering import number_distinct_sorted, number_rows_by_key
+from ledgerlens.operators.numbering import number_distinct_sorted, number_rows_by_key, sorted_over_tasks
 from ledgerlens.operators.quantiles import approx_quantiles, exact_quantiles, global_exact_quantiles
 
 
@@ -35,20 +35,19 @@ def test_row_numbers_follow_key_with_copies(spark, partitions):
                 rows.append((key, f"v{key}"))
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "k long, v string").repartition(partitions)
-    out = number_rows_by_key(df, "k", "id", block_size=16).orderBy("id").collect()
+    out = number_rows_by_key(df, "k", "id", partitions=5).orderBy("id").collect()
     assert [r["id"] for r in out] == list(range(1, len(rows) + 1))
     assert [r["k"] for r in out] == sorted(k for k, _ in rows)
 
 
-def test_row_numbers_split_a_huge_group_of_copies(spark, monkeypatch):
-    import ledgerlens.operators.numbering as numbering
-
-    monkeypatch.setattr(numbering, "COPY_CHUNK", 5)
-    rows = [(1, "a")] * 3 + [(2, "hot")] * 40 + [(3, "c")] * 2
+def test_row_numbers_spread_repeated_and_distant_keys(spark):
+    rows = [(1, "a")] * 30 + [(2, "hot")] * 4000 + [(k * 10_000_000_000, "c") for k in range(1, 3971)]
     df = spark.createDataFrame(rows, "k long, v string").repartition(4)
-    out = numbering.number_rows_by_key(df, "k", "id", block_size=2).orderBy("id").collect()
-    assert [r["id"] for r in out] == list(range(1, 46))
-    assert [r["v"] for r in out] == ["a"] * 3 + ["hot"] * 40 + ["c"] * 2
+    out = number_rows_by_key(df, "k", "id", first=5, partitions=8).orderBy("id").collect()
+    assert [r["id"] for r in out] == list(range(5, 8005))
+    assert [(r["k"], r["v"]) for r in out] == rows
+    tasks = sorted_over_tasks(df, [F.col("k"), F.col("v")], 8).groupBy("_part").count().collect()
+    assert len(tasks) == 8 and max(t["count"] for t in tasks) < 2000
 
 
 def test_distinct_values_numbered_in_code_point_order(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans.ledger import transform_transactions
 from ledgerlens.plans.load import load_warehouse
+from ledgerlens.plans.published import Warehouse
 from ledgerlens.plans.quality import DataQualityError
 from ledgerlens.sources.common import MissingColumnError, read_source
 from ledgerlens.sources.complaints import complaints_table, ingest_complaints, stage_complaints
@@ -94,7 +95,7 @@ def test_warehouse_load_is_idempotent_and_gated(spark, data_root, scratch):
     dirty = spark.read.parquet(f"{tables}/txn_log.parquet")
     with pytest.raises(DataQualityError):
         load_warehouse(spark, dirty, transform_transactions(stage_transactions(dirty)), complaints, wh_dir)
-    assert sorted(spark.read.parquet(os.path.join(wh_dir, "fact_transactions")).collect()) == first
+    assert sorted(Warehouse(spark, wh_dir).table("fact_transactions").collect()) == first
 
 
 def test_corrected_exports_are_published_and_reported(spark, data_root):
@@ -104,7 +105,9 @@ def test_corrected_exports_are_published_and_reported(spark, data_root):
     rows = spark.read.parquet(f"{tables}/txn_clean.parquet").count()
     assert jobs.load_warehouse(spark, tables).count() == rows > 0
     steps = jobs.refresh_all(spark, tables).collect()
-    assert [s["status"] for s in steps] == ["done"] * 9, steps
+    assert [(s["step_order"], s["status"]) for s in steps] == [(k, "ok") for k in range(1, 10)], steps
+    assert [s["step"] for s in steps][:5] == ["ingest_transactions", "ingest_macro_series", "ingest_complaints", "transform_transactions", "load_warehouse"]
+    assert [s["rows_written"] for s in steps][4] == rows
 
 
 def test_stream_ingest_and_counts_survive_restarts(spark, data_root, scratch):
@@ -155,8 +158,14 @@ def test_refresh_from_landed_csv_files_runs_every_step(spark, data_root, scratch
             fh.write(",value\n" + "".join(f"{r['obs_date']},{'' if r['value'] is None else r['value']}\n" for r in rows))
     inputs = RefreshInputs(tx_csv, cp_csv, macro_dir, transactions_format="csv", complaints_format="csv")
     result = refresh_all(spark, inputs, os.path.join(scratch, "out"))
-    assert [s[2] for s in result.steps] == ["done"] * 9, result.steps
-    fact = spark.read.parquet(os.path.join(scratch, "out", "warehouse", "fact_transactions"))
+    assert [s[2] for s in result.steps] == ["ok"] * 9, result.steps
+    fact = Warehouse(spark, os.path.join(scratch, "out", "warehouse")).table("fact_transactions")
     assert fact.count() == raw.count()
     summary = spark.read.option("header", True).csv(os.path.join(scratch, "out", "reports", "fraud_summary"))
     assert summary.where(F.col("metric") == "total_transactions").first()["value"] == str(float(raw.count()))
+
+    reports = {name: sorted(spark.read.text(os.path.join(scratch, "out", "reports", name)).collect()) for name in ("fraud_summary", "macro_correlations", "top_issues", "spike_months")}
+    again = refresh_all(spark, inputs, os.path.join(scratch, "out"))
+    assert again.steps == result.steps
+    for name, lines in reports.items():
+        assert sorted(spark.read.text(os.path.join(scratch, "out", "reports", name)).collect()) == lines

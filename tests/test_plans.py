@@ -36,7 +36,7 @@ def test_numbering_uses_no_single_partition_step(spark, data_root):
     staged = jobs.staged(spark, f"{data_root}/sf0.001")
     plan = executed_plan(transform_transactions(staged))
     assert "SinglePartition" not in plan
-    assert "Window" in plan
+    assert "Window" not in plan
 
 
 def test_aggregations_combine_map_side(spark, data_root):
