@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.schemas import CSV_NULL_TOKENS
+from ledgerlens.sources.quoted_csv import read_quoted_csv
 
 
 class MissingColumnError(ValueError):
@@ -50,10 +51,9 @@ def read_source(spark: SparkSession, path: str, fmt: str | None = None, multi_li
         .option("inferSchema", False)
         .option("escape", '"')
         .option("quote", '"')
-        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
     )
-    df = reader.csv(path)
+    df = read_quoted_csv(spark, path) if multi_line else reader.csv(path)
     # Spark keeps "NA" and friends as text; map them to null column by column.
     return df.select(
         *[F.when(~F.col(f"`{c}`").isin(CSV_NULL_TOKENS), F.col(f"`{c}`")).alias(c) for c in df.columns]
