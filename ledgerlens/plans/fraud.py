@@ -19,6 +19,8 @@ from ledgerlens.session import concurrently
 DRAIN_LEVELS = [("75th", 0.75), ("90th", 0.90), ("95th", 0.95), ("99th", 0.99)]
 DEFAULT_SAMPLE_SIZE = 150_000
 DEFAULT_SEED = 42
+# Terms of the series that stands for the kernels of a cell.
+KERNEL_TERMS = 24
 
 
 def _fraud() -> Column:
@@ -324,9 +326,10 @@ def log_amount_kde(sample: DataFrame, points: int = GRID_POINTS) -> DataFrame:
     """Gaussian kernel density of log amount per type from the sample.
 
     Bandwidth h = s * k^(-1/5); ``points`` even x values from min - 3h to
-    max + 3h. Each sample value is expanded against the fixed grid and the
-    kernel sums are reduced with partial aggregation; types with zero spread
-    are absent.
+    max + 3h. A fast Gauss transform: values are summed up in cells one bandwidth
+    wide, as the first terms of a series around the cell's middle, and only
+    cells meet the grid. The terms left out are below 1e-15 of a kernel's height.
+    Types with zero spread are absent.
     """
     values = sample.where(F.col("log_amount").isNotNull()).select("type_name", F.col("log_amount").alias("v"))
     params = values.groupBy("type_name").agg(
@@ -343,18 +346,22 @@ def log_amount_kde(sample: DataFrame, points: int = GRID_POINTS) -> DataFrame:
     # One row per sampled type: a tiny lookup.
     params, _ = bounded_broadcast(params, len(DISTRIBUTION_TYPES) * 10)
     step = (F.col("_x1") - F.col("_x0")) / F.lit(float(points - 1))
-    expanded = values.join(params, "type_name").select(
-        "type_name", "v", "_h", "_x0", step.alias("_dx"), F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index")
-    )
-    x = F.col("_x0") + F.col("point_index") * F.col("_dx")
-    u = (x - F.col("v")) / F.col("_h")
-    kernel = F.exp(-(u * u) / 2.0) / (F.col("_h") * F.lit(math.sqrt(2.0 * math.pi)))
-    sums = expanded.groupBy("type_name", "point_index").agg(F.sum(kernel).alias("_sum"))
+    # exp(-(t - u)^2 / 2) = exp(-t^2 / 2) * sum of t^n / n! * u^n * exp(-u^2 / 2), with the grid point at t and the
+    # value at u bandwidths from the middle of the cell
+    at = (F.col("v") - F.col("_x0")) / F.col("_h")
+    placed = values.join(params, "type_name").select("type_name", F.floor(at).alias("_cell"), (at - F.floor(at) - 0.5).alias("_u"))
+    terms = [F.sum(F.pow("_u", F.lit(n)) * F.exp(-F.col("_u") * F.col("_u") / 2.0)).alias(f"_m{n}") for n in range(KERNEL_TERMS)]
+    cells = placed.groupBy("type_name", "_cell").agg(*terms).join(params, "type_name")
+    met = cells.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index"))
+    met = met.withColumn("_t", F.col("point_index") * step / F.col("_h") - F.col("_cell") - 0.5)
+    series = reduce(lambda total, n: total * F.col("_t") / float(n + 1) + F.col(f"_m{n}"), range(KERNEL_TERMS - 2, -1, -1), F.col(f"_m{KERNEL_TERMS - 1}"))
+    sums = met.groupBy("type_name", "point_index").agg(F.sum(series * F.exp(-F.col("_t") * F.col("_t") / 2.0)).alias("_kernels"))
+    sums = sums.withColumn("_kernels", F.col("_kernels") / math.sqrt(2.0 * math.pi))
     return sums.join(params, "type_name").select(
         "type_name",
         F.col("point_index").cast("int"),
         (F.col("_x0") + F.col("point_index") * step).alias("x"),
-        (F.col("_sum") / F.col("_k")).alias("density"),
+        (F.col("_kernels") / F.col("_h") / F.col("_k")).alias("density"),
     )
 
 

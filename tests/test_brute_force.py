@@ -97,3 +97,18 @@ def test_first_18_days_correlations_equal_numpy(spark, data_root):
     got = {r["correlation"]: r for r in jobs.macro_correlations_first_18(spark, f"{data_root}/sf0.01").collect()}
     r = np.corrcoef(data["CPIAUCSL"].to_numpy(dtype=float), data["transfer_count"].to_numpy(dtype=float))[0, 1]
     assert got["D1 CPI vs TRANSFER volume"]["pearson_r"] == pytest.approx(r, rel=1e-9)
+
+
+def test_kde_equals_the_direct_sum(spark):
+    from ledgerlens.plans.fraud import log_amount_kde
+
+    pick = np.random.default_rng(8)
+    values = {"TRANSFER": np.concatenate([pick.normal(10, 2, 3000), [40.0]]), "CASH_OUT": pick.uniform(0, 1, 50), "DEBIT": np.ones(5)}
+    sample = spark.createDataFrame([(t, float(v)) for t, vs in values.items() for v in vs], "type_name string, log_amount double")
+    got = log_amount_kde(sample).collect()
+    assert len(got) == 400
+    for r in got:
+        v = values[r["type_name"]]
+        h = v.std(ddof=1) * len(v) ** -0.2
+        direct = np.exp(-(((r["x"] - v) / h) ** 2) / 2).sum() / (len(v) * h * np.sqrt(2 * np.pi))
+        assert abs(r["density"] - direct) < 1e-12
