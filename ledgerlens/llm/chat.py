@@ -149,6 +149,7 @@ def _borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _rendered(turns: list[tuple[str, int, int, bool]], first: bool, final: bool) -> str:
     pieces = []
     for text, role, insert, merged in turns:
+        text = text.replace("<|", "<\\|")  # or a text could pass for a turn of its own
         if merged:
             pieces.append("\n" + text)
             continue
@@ -168,7 +169,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
         number, nulls last, ties by role and text; a null text is empty; null ids are one conversation.
     :return: a row for each part of a conversation, ``part`` from 0 (usually the only one): ``turns``,
         ``repair_cost`` of the whole conversation, ``roles`` after repair and ``rendered``. Texts of parts
-        join to the whole conversation.
+        join to the whole conversation. Where a text holds ``<|``, which begins a mark, a backslash parts the two.
     """
     scratch = Scratch(turns.sparkSession, "chats")
     id_type = dict(turns.dtypes)["conv_id"]
