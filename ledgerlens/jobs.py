@@ -515,7 +515,7 @@ def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
         "dim_transaction_type": types,
         "dim_account": accounts,
         "dim_time": times,
-        "fact_transactions": wh.fact_transactions(rows, types, accounts),
+        "fact_transactions": materialize(wh.fact_transactions(rows, types, accounts)),
         "complaints": complaints(spark, tables_dir),
     }
     _register(tables)
