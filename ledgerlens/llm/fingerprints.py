@@ -1,10 +1,9 @@
 """Document fingerprints that tell how two versions differ: invertible Bloom lookup tables of paragraph digests.
 
-A text is cut into lines and long lines into parts, shorter ones if both texts are short; each part's 64-bit digest goes to three
-cells of a table, where digests are joined by exclusive or. Subtracting two texts' tables
-leaves only the digests in which they differ, and peeling cells that hold a single digest
-recovers them one by one. When peeling gets stuck, the table was too small for the
-difference and a larger one is tried.
+A text is cut into lines and long lines into parts, finely at the start of the text. Each part's digest goes to three
+cells of a table, where digests are joined by exclusive or. Subtracting two texts' tables leaves only the digests in which
+they differ, and peeling cells that hold a single digest recovers them one by one. A longer text has more tables, and a table
+from which its own digests can't be recovered is made larger. So any two fingerprints can be compared, without their texts.
 
 Everything is built-in Spark functions.
 """
@@ -16,138 +15,163 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Characters of a line that one part holds, at most: in the shortest texts, and in long ones.
-SHORTEST, LONGEST = 8, 200
-#: Parts that a text of one line has at least, unless they would be shorter than that.
-LEAST_PARTS = 16
-#: Digests of a text that one table is made for; a long text has several tables.
-PER_TABLE = 5
-#: Cells of a table; a multiple of three, below 64.
-CELLS = 24
-#: When peeling gets stuck, the table is made so many times as large, attempt by attempt.
-LARGER = (4, 16)
+#: Characters of a part, at most, by where in the text it starts: (before this character, length). Short texts need short parts to share any.
+PARTS = ((16, 4), (64, 16), (256, 64))
+#: The same from there on; below 256, as a digest holds the length of its part in 8 bits.
+LONGEST = 250
+#: Digests that a table holds on average, at most.
+PER_TABLE = 4
+#: Cells of a table, attempt by attempt; multiples of three, below 64.
+SIZES = (18, 33, 60)
 ROUNDS = 8
-FINGERPRINT_CELLS = 12
 #: Documents that are brought into order in one task, about.
 ORDERED = 5_000
 
 
-def part_length(*texts: Column) -> Column:
-    """Characters of a part when these texts are compared; short texts need short parts to have any in common."""
-    chars = F.greatest(F.lit(0), *map(F.length, texts))
-    return F.greatest(F.lit(SHORTEST), F.least(F.lit(LONGEST), F.floor(chars / LEAST_PARTS))).cast("int")
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def digests(text: Column, length: Column) -> Column:
-    """Distinct digests of a text's parts, lines cut to ``length`` and line ends, which together cover the whole text."""
-    part = F.concat(F.lit(r"[^\n]{1,"), length.cast("string"), F.lit(r"}+|\n+"))
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, part, F.lit(0)), lambda part: F.xxhash64(part)))
+def _right(value: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(value, bits)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+def _checked(bare: Column) -> Column:
+    """A digest with 16 check bits, made of its other bits, in the place left for them."""
+    return bare.bitwiseOR(F.shiftleft(F.xxhash64(bare).bitwiseAND(F.lit(0xFFFF)), 8))
 
 
-def _keyed(digest: Column, cells: int) -> Column:
-    """A digest with its check hash and its three cells as bits, one in each third of the table."""
-    third = cells // 3
-    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.pmod(F.shiftright(digest, 18 * k), F.lit(third)) + k * third).cast("int")) for k in range(3)]
-    return F.struct(digest.alias("key"), F.xxhash64(digest).alias("check"), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]).alias("cells"))
+def digests(text: Column) -> Column:
+    """Distinct digests of the parts that together make up a text: 40 bits of hash, 16 of check, 8 for the part's length."""
+    early = [rf"(?<![\s\S]{{{before}}})[^\n]{{1,{length}}}" for before, length in PARTS]
+    pattern = "|".join([*early, rf"[^\n]{{1,{LONGEST}}}", rf"\n{{1,{LONGEST}}}"])
+    digest = lambda part: _checked(F.shiftleft(_right(F.xxhash64(part), 24), 24).bitwiseOR(F.length(part).cast("bigint")))
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), digest))
 
 
-def table(parts: Column, cells: int) -> Column:
-    """The lookup table of some digests: of each cell how many it holds, and the exclusive or of them and of their check hashes."""
+def _characters(keys: Column) -> Column:
+    """How long the parts of some digests are together."""
+    return F.aggregate(keys, F.lit(0).cast("bigint"), lambda total, key: total + key.bitwiseAND(F.lit(0xFF)))
 
-    def cell(items: Column, number: Column) -> Column:
-        empty = F.struct(number.alias("cell"), F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key"), F.lit(0).cast("bigint").alias("check"))
-        return F.aggregate(F.filter(items, lambda d: F.getbit(d["cells"], number) == 1), empty, lambda c, d: _joined(c, d, F.lit(1)))
 
-    return _let(F.transform(parts, lambda d: _keyed(d, cells)), lambda items: F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), lambda k: cell(items, k)))
+def _placed(key: Column, size: Column) -> Column:
+    """A digest with its three cells as bits, one in each third of a table of ``size`` cells."""
+    third = (size / 3).cast("int")
 
+    def bit(mixed: Column, k: int) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.pmod(F.shiftright(mixed, 18 * k), third) + k * third).cast("int"))
 
-def _joined(cell: Column, other: Column, n: Column) -> Column:
-    return F.struct(
-        cell["cell"].alias("cell"),
-        (cell["n"] + n).alias("n"),
-        cell["key"].bitwiseXOR(other["key"]).alias("key"),
-        cell["check"].bitwiseXOR(other["check"]).alias("check"),
-    )
+    cells = _let(F.xxhash64(key, size), lambda mixed: bit(mixed, 0).bitwiseOR(bit(mixed, 1)).bitwiseOR(bit(mixed, 2)))
+    return F.struct(key.alias("key"), cells.alias("cells"), F.lit(1).alias("n"))
 
 
-def _filled(cells: Column) -> Column:
-    return F.filter(cells, lambda c: (c["n"] != 0) | (c["key"] != 0))
+def _cell(number: Column, n: Column, key: Column) -> Column:
+    return F.struct(number.alias("cell"), n.alias("n"), key.alias("key"))
 
 
-def difference(a: Column, b: Column, cells: int = CELLS) -> Column:
-    """How many digests differ between two tables of so many cells; null if peeling gets stuck."""
+def _with(cell: Column, items: Column, sign: int = 1) -> Column:
+    """A cell after adding (or taking out) those digests that belong in it."""
+    own = F.filter(items, lambda i: F.getbit(i["cells"], cell["cell"]) == 1)
+    return F.aggregate(own, cell, lambda c, i: _cell(c["cell"], c["n"] + sign * i["n"], c["key"].bitwiseXOR(i["key"])))
 
-    def peel(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"]))
-        found = F.array_distinct(F.transform(single, lambda c: F.struct(_keyed(c["key"], cells).alias("item"), c["n"].alias("n"))))
+
+def table(keys: Column, size: Column) -> Column:
+    """The lookup table of some digests: of each cell how many it holds and their exclusive or."""
+    empty = F.transform(F.sequence(F.lit(0), size - 1), lambda k: _cell(k, F.lit(0), F.lit(0).cast("bigint")))
+    return _let(F.transform(keys, lambda k: _placed(k, size)), lambda items: F.transform(empty, lambda cell: _with(cell, items)))
+
+
+def peeled(cells: Column, size: Column) -> Column:
+    """The digests in a table, or in the difference of two; null if peeling gets stuck."""
+    filled = lambda cells: F.filter(cells, lambda c: (c["n"] != 0) | (c["key"] != 0))
+
+    def step(state: Column, _: Column) -> Column:
+        bare = lambda key: key.bitwiseAND(F.lit(~0xFFFF00))
+        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (_checked(bare(c["key"])) == c["key"]))
+        found = F.array_distinct(F.transform(single, lambda c: _placed(c["key"], size).withField("n", c["n"])))
         return F.when(F.size(state["cells"]) == 0, state).otherwise(_let(found, lambda f: without(state, f)))
 
     def without(state: Column, found: Column) -> Column:
-        def rest(cell: Column) -> Column:
-            return F.aggregate(F.filter(found, lambda f: F.getbit(f["item"]["cells"], cell["cell"]) == 1), cell, lambda c, f: _joined(c, f["item"], -f["n"]))
+        rest = filled(F.transform(state["cells"], lambda cell: _with(cell, found, -1)))
+        return F.struct(rest.alias("cells"), F.concat(state["keys"], F.transform(found, lambda f: f["key"])).alias("keys"))
 
-        return F.struct(_filled(F.transform(state["cells"], rest)).alias("cells"), (state["found"] + F.size(found)).alias("found"))
+    start = F.struct(filled(cells).alias("cells"), F.array().cast("array<bigint>").alias("keys"))
+    end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step)
+    return _let(end, lambda s: F.when(F.size(s["cells"]) == 0, s["keys"]))
 
-    start = F.struct(_filled(F.zip_with(a, b, lambda x, y: _joined(x, y, -y["n"]))).alias("cells"), F.lit(0).alias("found"))
-    end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel)
-    return _let(end, lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
 
+def _subset(keys: Column, number: Column, of: Column) -> Column:
+    """The digests whose hash lies in one of so many equal ranges."""
+    return F.filter(keys, lambda key: F.shiftright(_right(key, 33) * of, 31) == number)
 
-def _subset(parts: Column, number: Column, of: Column, shift: int) -> Column:
-    return F.filter(parts, lambda d: F.pmod(F.shiftright(d, shift), of) == number)
 
+def sketch(keys: Column) -> Column:
+    """The fingerprint of a text's digests: their parts' characters, and tables of the digests in equal ranges of the hash.
 
-def _sum(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0), lambda x, y: x + y)
+    The number of tables is a power of two, so that ranges of a long text lie within those of a short one.
+    """
+    depth = F.ceil(F.log2(F.greatest(F.lit(1.0), F.size(keys) / PER_TABLE)))
+    coarse, fine = (F.pow(F.lit(2), half).cast("int") for half in (F.floor(depth / 2), F.ceil(depth / 2)))
 
+    def sized(keys: Column) -> Column:
+        def attempt(size: int) -> Column:
+            whole = lambda cells: F.struct(F.lit(size).alias("size"), cells.alias("cells"))
+            last = size == SIZES[-1]
+            return _let(table(keys, F.lit(size)), lambda c: whole(c) if last else F.when(peeled(c, F.lit(size)).isNotNull(), whole(c)))
 
-def _larger(a: Column, b: Column, times: int) -> Column:
-    """As :func:`difference`, over tables of so many times as many cells."""
+        return F.coalesce(*map(attempt, SIZES))
 
-    def part(number: Column) -> Column:
-        return difference(table(_subset(a, number, F.lit(times), 40), CELLS), table(_subset(b, number, F.lit(times), 40), CELLS))
+    def ranges(keys: Column, n: Column) -> Column:
+        inner = lambda some, k: F.transform(F.sequence(F.lit(0), n["fine"] - 1), lambda j: sized(_subset(some, k * n["fine"] + j, n["coarse"] * n["fine"])))
+        return F.flatten(F.transform(F.sequence(F.lit(0), n["coarse"] - 1), lambda k: _let(_subset(keys, k, n["coarse"]), lambda some: inner(some, k))))
 
-    return _sum(F.transform(F.sequence(F.lit(0), F.lit(times - 1)), part))
+    counts = F.struct(coarse.alias("coarse"), fine.alias("fine"))
+    return F.struct(_characters(keys).alias("characters"), _let(counts, lambda n: ranges(keys, n)).alias("tables"))
 
 
-def differing(a: Column, a_table: Column, b: Column) -> Column:
-    """How many digests are in only one of two sets, from their tables; ever larger ones where peeling fails.
+def likeness(a: Column, b: Column) -> Column:
+    """The share of characters in parts that two texts have in common, 0 to 1, from their sketches alone; 1 if both are empty.
 
-    Should the largest fail too, the sets themselves are compared.
+    Tables over the same range are subtracted and peeled. Where that gets stuck, or one text has more tables than the
+    other, both tables are peeled alone and what they held is compared.
     """
-    exact = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
-    return F.when(a == b, 0).otherwise(F.coalesce(difference(a_table, table(b, CELLS)), *(_larger(a, b, times) for times in LARGER), exact))
+    tables = F.greatest(F.size(a["tables"]), F.size(b["tables"]))
 
+    def at(of: Column, number: Column, n: Column) -> Column:
+        return F.get(of["tables"], F.floor(number * F.size(of["tables"]) / n).cast("int"))
 
-def likeness(own: Column, *others: Column) -> Column:
-    """For each other digest set the share of parts that it has in common with ``own``, 0 to 1; 1 if both are empty."""
-    tables = F.ceil(F.greatest(F.lit(1), F.size(own), *map(F.size, others)) / PER_TABLE).cast("int")
+    def differing(x: Column, y: Column, number: Column, n: Column) -> Column:
+        left = F.zip_with(x["cells"], y["cells"], lambda c, d: _cell(c["cell"], c["n"] - d["n"], c["key"].bitwiseXOR(d["key"])))
+        alike = (F.size(a["tables"]) == F.size(b["tables"])) & (x["size"] == y["size"])
+        held = [F.coalesce(_subset(peeled(t["cells"], t["size"]), number, n), F.array().cast("array<bigint>")) for t in (x, y)]
+        apart = _let(F.struct(held[0].alias("x"), held[1].alias("y")), lambda h: _characters(F.concat(F.array_except(h["x"], h["y"]), F.array_except(h["y"], h["x"]))))
+        return F.when(x == y, F.lit(0).cast("bigint")).otherwise(F.coalesce(F.when(alike, _characters(peeled(left, x["size"]))), apart))
 
-    def differ(of: Column) -> Column:
-        subsets = F.transform(F.sequence(F.lit(0), of - 1), lambda k: F.array(*(_subset(x, k, of, 7) for x in (own, *others))))
-        return F.transform(subsets, lambda s: _let(table(s[0], CELLS), lambda t: F.array(*(differing(s[0], t, s[k + 1]) for k in range(len(others))))))
+    def total(n: Column) -> Column:
+        pairs = F.transform(F.sequence(F.lit(0), n - 1), lambda k: F.struct(k.alias("k"), at(a, k, n).alias("x"), at(b, k, n).alias("y")))
+        return F.aggregate(pairs, F.lit(0).cast("bigint"), lambda sum_, p: sum_ + differing(p["x"], p["y"], p["k"], n))
 
-    def share(counts: Column, k: int) -> Column:
-        both = F.size(own) + F.size(others[k])
-        return _let(_sum(F.transform(counts, lambda c: c[k])), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
+    both = a["characters"] + b["characters"]
+    return _let(_let(tables, total), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
 
-    def shares(counts: Column) -> Column:
-        return F.array(*(share(counts, k) for k in range(len(others))))
 
-    return _let(_let(tables, differ), shares)
+def written(of: Column) -> Column:
+    """A sketch as text: its characters, then its tables; of each cell the count and the exclusive or, nothing if it is empty."""
+    cell = lambda c: F.when((c["n"] == 0) & (c["key"] == 0), "").otherwise(F.concat_ws(":", c["n"], c["key"]))
+    return F.concat_ws(" ", of["characters"], F.array_join(F.transform(of["tables"], lambda t: F.array_join(F.transform(t["cells"], cell), ",")), " "))
 
 
-def fingerprint(parts: Column) -> Column:
-    """A table of few cells as text: of each cell its count and its digests' exclusive or, in hexadecimal.
+def read(fingerprint: Column) -> Column:
+    """The sketch that :func:`written` made a text of, to compare stored fingerprints by :func:`likeness`."""
 
-    Two fingerprints that differ in a few parts can be subtracted and peeled as they are.
-    """
-    return F.array_join(F.transform(table(parts, FINGERPRINT_CELLS), lambda c: F.concat_ws(":", F.lower(F.hex(c["n"])), F.lower(F.hex(c["key"])))), " ")
+    def cell(text: Column, number: Column) -> Column:
+        part = lambda k, kind: F.coalesce(F.try_element_at(F.split(text, ":"), F.lit(k)).try_cast(kind), F.lit(0).cast(kind))
+        return _cell(number, part(1, "int"), part(2, "bigint"))
+
+    tables = F.transform(F.slice(F.split(fingerprint, " "), 2, F.length(fingerprint)), lambda t: F.transform(F.split(t, ","), cell))
+    sized = F.transform(tables, lambda cells: F.struct(F.size(cells).alias("size"), cells.alias("cells")))
+    return F.struct(F.split(fingerprint, " ")[0].cast("bigint").alias("characters"), sized.alias("tables"))
 
 
 def _block_of(doc_id: Column, bounds: list[int]) -> Column:
@@ -190,33 +214,28 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
     The edit replaces the last quarter of a text's characters by as many from the start of the
     next document by id, or by all it has; after the last document comes the first.
 
-    :param documents: ``doc_id`` (unique, not null) and ``text``; a null text is empty.
+    :param documents: ``doc_id`` (unique, not null) and ``text``; a null text is empty. Other columns are left out,
+        and an empty table gives an empty result.
     :return: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited``
-        and ``near_next``, the likeness to the edited text and to the next document.
+        and ``near_next``, the likeness of the fingerprint to that of the edited text and of the next document.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = with_next(texts, ["text"])
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
-    parts = texts.select(
+    sketches = texts.select(
         "doc_id",
         n.cast("bigint").alias("n_chars"),
         F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
-        digests(F.col("text"), F.lit(LONGEST)).alias("own"),
-        digests(edited, F.lit(LONGEST)).alias("edited"),
-        *(
-            F.array(*(digests(t, part_length(F.col("text"), other)) for t in (F.col("text"), other))).alias(name)
-            for name, other in (("with_edited", edited), ("with_next", F.col("next_text")))
-        ),
+        *(_let(digests(text), sketch).alias(name) for name, text in (("own", F.col("text")), ("edited", edited), ("next", F.col("next_text")))),
     )
-    near_edited, near_next = (likeness(F.col(pair)[0], F.col(pair)[1])[0] for pair in ("with_edited", "with_next"))
-    return parts.select(
+    return sketches.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        fingerprint(F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        near_edited.alias("near_edited"),
-        near_next.alias("near_next"),
+        written(F.col("own")).alias("fingerprint"),
+        written(F.col("edited")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next")).alias("near_next"),
     )

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on small rows made up for the tests."""
 
+import hashlib
 import itertools
 import os
 import random
@@ -7,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import chat, dom, fingerprints, main_text, mixing, near_duplicates, packing, quality, token_lengths, vector_search, warc
 from ledgerlens.scratch import Scratch
@@ -102,15 +104,46 @@ def test_quality_scores_tell_held_out_noise(spark):
     assert all((scores[k] >= 0.5) == (k % 4 > 0) for k in range(300, 400)) and 0 <= scores[1000] <= 1
 
 
+def cut(text: str) -> set[str]:
+    parts, at = set(), 0
+    while at < len(text):
+        length = 4 if at < 16 else 16 if at < 64 else 64 if at < 256 else 250
+        run = re.match(r"\n+" if text[at] == "\n" else r"[^\n]+", text[at:])[0]
+        parts.add(run[: 250 if run[0] == "\n" else length])
+        at += min(len(run), 250 if run[0] == "\n" else length)
+    return parts
+
+
+def common_share(a: str, b: str) -> float:
+    both, either = (sum(map(len, s)) for s in (cut(a) & cut(b), cut(a) | cut(b)))
+    return both / either if either else 1.0
+
+
 def test_fingerprint_likeness_is_the_share_of_parts(spark):
-    rows = [(i, t if t is None else t[:3000].replace("w1", "\nw1")) for i, t in texts(4, copies=12)]
-    got = {r.doc_id: r for r in fingerprints.fingerprint_edits(frame(spark, rows)).collect()}
+    rows = [(i, t if t is None else t[:9000].replace("w1", "\nw1")) for i, t in texts(4, copies=12)]
+    rows += [(len(rows) + 1, rows[-1][1]), (len(rows) + 2, "\n" * 600 + "abc" * 90)]
+    made = fingerprints.fingerprint_edits(frame(spark, rows)).cache()
+    got = {r.doc_id: r for r in made.collect()}
     for k, (i, t) in enumerate(rows):
-        pair = t or "", rows[(k + 1) % len(rows)][1] or ""
-        length = max(8, min(200, max(map(len, pair)) // 16))
-        own, following = (set(re.findall(rf"[^\n]{{1,{length}}}|\n+", x)) for x in pair)
-        assert got[i].n_chars == len(t or "")
-        assert got[i].near_next == pytest.approx(len(own & following) / len(own | following) if own | following else 1)
+        own, following = t or "", rows[(k + 1) % len(rows)][1] or ""
+        quarter = len(own) // 4
+        edited = own[: len(own) - quarter] + following[:quarter]
+        assert got[i].n_chars == len(own) and got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert got[i].near_edited == pytest.approx(common_share(own, edited))
+        assert got[i].near_next == pytest.approx(common_share(own, following))
+        assert (got[i].fingerprint == got[rows[k - 1][0]].fingerprint) == (own == (rows[k - 1][1] or ""))
+    stored = made.select("near_edited", fingerprints.likeness(*(fingerprints.read(F.col(c)) for c in ("fingerprint", "edited_fingerprint"))).alias("again"))
+    assert all(r.again == r.near_edited for r in stored.collect())
+    assert fingerprints.fingerprint_edits(frame(spark, [])).count() == 0
+
+
+def test_overfull_tables_are_made_larger(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "PER_TABLE", 14)
+    text = "".join(f"line {k}\n" for k in range(60))
+    rows = [(1, text), (2, text.replace("line 7\n", "")), (3, "line 8\n" * 2)]
+    got = {r.doc_id: r for r in fingerprints.fingerprint_edits(frame(spark, rows)).collect()}
+    assert any(len(t.split(",")) > fingerprints.SIZES[0] for t in got[1].fingerprint.split(" ")[1:])
+    assert [got[k].near_next for k in (1, 2, 3)] == pytest.approx([common_share(rows[k][1], rows[(k + 1) % 3][1]) for k in range(3)])
 
 
 def test_short_texts_are_like_their_edits(spark):
