@@ -8,6 +8,7 @@ they make a metadata or plain-text archive.
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import json
 import re
@@ -16,6 +17,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from ledgerlens.llm.dom import parse, text_of
@@ -61,17 +63,55 @@ def read_response(record: bytes) -> tuple[Headers, str, Headers, bytes]:
     return warc, status, headers, payload
 
 
-def decoded_payload(headers: Headers, payload: bytes) -> str:
-    """The payload as text, without transfer and content encodings."""
+def _inflated(payload: bytes) -> bytes:
+    """What gzip members or a deflate stream hold, one after another; padding after them is left out."""
+    out = []
+    while payload.strip(b"\0"):
+        raw = payload[:2] != b"\x1f\x8b" and int.from_bytes(payload[:2]) % 31 != 0
+        stream = zlib.decompressobj(-15 if raw else 47)
+        out.append(stream.decompress(payload))
+        if not stream.eof:
+            raise ValueError("the compressed payload is cut short")
+        payload = stream.unused_data
+    return b"".join(out)
+
+
+def decoded_payload(headers: Headers, payload: bytes) -> bytes:
+    """The payload without transfer and content encodings; ValueError for an encoding that can't be undone here."""
     if "chunked" in (_get(headers, "Transfer-Encoding") or "").lower():
         payload = _unchunked(payload)
-    if (_get(headers, "Content-Encoding") or "").lower() in ("gzip", "x-gzip", "deflate"):
-        payload = zlib.decompressobj(47).decompress(payload)
-    charset = re.search(r"charset=[\"']?([\w-]+)", _get(headers, "Content-Type") or "", re.I)
+    encodings = ",".join(value for name, value in headers if name.lower() == "content-encoding").lower()
+    for encoding in reversed([e.strip() for e in encodings.split(",")]):
+        if encoding in ("gzip", "x-gzip", "deflate"):
+            payload = _inflated(payload)
+        elif encoding == "zstd":
+            payload = zstandard.ZstdDecompressor().stream_reader(payload, read_across_frames=True).read()
+        elif encoding not in ("", "identity"):
+            raise ValueError(f"content encoding {encoding} is not supported")
+    return payload
+
+
+def text_kind(headers: Headers, body: bytes) -> str | None:
+    """"html" or "plain" by the declared type, or by the content if none is declared; None for images and other binary content."""
+    mime = (_get(headers, "Content-Type") or "").partition(";")[0].strip().lower()
+    if not mime:
+        return None if b"\0" in body[:1024] else "html"
+    if "html" in mime:
+        return "html"
+    return "plain" if mime.startswith("text/") or re.search(r"\b(json|xml|javascript)$", mime) else None
+
+
+def as_text(headers: Headers, body: bytes) -> str:
+    """The content in its character set: by byte order mark, HTTP header or the page's own declaration, in this order, else UTF-8."""
+    for mark, charset in ((codecs.BOM_UTF8, "utf-8"), (codecs.BOM_UTF16_LE, "utf-16-le"), (codecs.BOM_UTF16_BE, "utf-16-be")):
+        if body.startswith(mark):
+            return body[len(mark) :].decode(charset, "replace")
+    declared = re.search(r"charset\s*=\s*[\"']?([\w-]+)", _get(headers, "Content-Type") or "", re.I)
+    declared = declared or re.search(r"<meta[^>]*charset\s*=\s*[\"']?([\w-]+)", body[:1024].decode("latin-1"), re.I)
     try:
-        return payload.decode(charset[1] if charset else "utf-8", "replace")
+        return body.decode(declared[1] if declared else "utf-8", "replace")
     except LookupError:
-        return payload.decode("utf-8", "replace")
+        return body.decode("utf-8", "replace")
 
 
 def digest(data: bytes) -> str:
@@ -86,27 +126,35 @@ def write_record(headers: Headers, block: bytes) -> bytes:
 def _derivatives(source: int | None, record: bytes | None) -> Iterator[tuple]:
     try:
         warc, status, http, payload = read_response(record or b"")
-        html = decoded_payload(http, payload)
-    except (ValueError, zlib.error) as e:
+    except ValueError as e:
         yield (source, *[None] * 8, str(e))
         return
     refers, uri, date = (_get(warc, k) for k in ("WARC-Record-ID", "WARC-Target-URI", "WARC-Date"))
     payload_digest = _get(warc, "WARC-Payload-Digest") or digest(payload)
-    is_html = "html" in (_get(http, "Content-Type") or "text/html").lower()
-    facts = {"WARC-Header": dict(warc), "HTTP-Status": status, "HTTP-Header": http, "Payload-Length": len(payload), "Payload-Digest": payload_digest}
-    texts = {"metadata": json.dumps(facts, ensure_ascii=False), "conversion": text_of(parse(html)) if is_html else html}
-    for kind, mime in (("metadata", "application/json"), ("conversion", "text/plain; charset=utf-8")):
+    facts = {"WARC-Header": warc, "HTTP-Status": status, "HTTP-Header": http, "Payload-Length": len(payload), "Payload-Digest": payload_digest}
+    made, error = [("metadata", "application/json", json.dumps(facts, ensure_ascii=False))], None
+    try:
+        body = decoded_payload(http, payload)
+        if kind := text_kind(http, body):
+            text = as_text(http, body)
+            made.append(("conversion", "text/plain; charset=utf-8", text_of(parse(text)) if kind == "html" else text))
+    except (ValueError, zlib.error, zstandard.ZstdError) as e:
+        error = str(e)
+    for kind, mime, content in made:
         own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {refers} {uri} {date}')}>"
         named = [("WARC-Type", kind), ("WARC-Record-ID", own), ("WARC-Refers-To", refers), ("WARC-Target-URI", uri), ("WARC-Date", date), ("WARC-Payload-Digest", payload_digest), ("Content-Type", mime)]
-        whole = write_record([(k, v) for k, v in named if v is not None], texts[kind].encode("utf-8", "replace"))
-        yield source, kind, own, refers, uri, date, payload_digest, texts[kind], whole, None
+        block = content.encode("utf-8", "replace")
+        yield source, kind, own, refers, uri, date, payload_digest, block.decode(), write_record([(k, v) for k, v in named if v is not None], block), error
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
-    """A metadata and a conversion record for each response record.
+    """A metadata record for each response record, and a conversion record for each that holds text.
 
     :param responses: ``source_id``, a number to find the record by, and ``record``, the whole record's bytes.
-    :return: for each derivative its ``record_type``, ids, source headers, ``content`` and whole ``record``. What
+        Other columns are left out; repeated rows give repeated derivatives, and an empty table none.
+    :return: for each derivative its ``record_type``, ids, source headers, ``content`` and whole ``record``. The metadata
+        list all headers as pairs, in order, with repeated ones. Images and other binary content have no plain text.
+        Where a payload can't be decoded, the metadata's row states the ``error``. What
         isn't a readable response gives one row with only ``source_id`` and the ``error``. Record ids are
         made from the source's, so reruns agree.
     """

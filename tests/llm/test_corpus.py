@@ -1,13 +1,17 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on small rows made up for the tests."""
 
+import gzip
 import hashlib
 import itertools
+import json
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import chat, dom, fingerprints, main_text, mixing, near_duplicates, packing, quality, token_lengths, vector_search, warc
@@ -245,6 +249,38 @@ def test_archive_derivatives_read_back(spark):
     assert [r.error is not None for r in got if r.source_id > 1] == [True, True]
 
 
+def response(body: bytes, *http: str) -> bytes:
+    head = [("WARC-Type", "response"), ("WARC-Record-ID", "<urn:uuid:1>"), ("WARC-Concurrent-To", "<urn:uuid:2>"), ("WARC-Concurrent-To", "<urn:uuid:3>")]
+    return warc.write_record(head, "\r\n".join(["HTTP/1.1 200 OK", *http, "", ""]).encode() + body)
+
+
+def test_archive_payloads_as_servers_send_them(spark):
+    page = "<meta charset=iso-8859-1><p>caf\u00e9</p>".encode("latin-1")
+    html, members = "Content-Type: text/html", gzip.compress(b"<p>one</p>") + gzip.compress(b"<p>two</p>")
+    bare = zlib.compressobj(wbits=-15)
+    long = b"<p>" + b"word " * 400_000 + b"</p>"
+    cases = {
+        1: (response(b"\x89PNG\r\n\0\0", "Content-Type: image/png"), None),
+        2: (response(members, html, "Content-Encoding: gzip"), "one\ntwo"),
+        3: (response(page, html), "caf\u00e9"),
+        4: (response(b"\x0b\x02\x80", html, "Content-Encoding: br"), None),
+        5: (response(zstandard.compress(b"<p>one</p>"), html, "Content-Encoding: zstd"), "one"),
+        6: (response(bare.compress(b"<p>one</p>") + bare.flush(), html, "Content-Encoding: deflate"), "one"),
+        7: (response(members[:20], html, "Content-Encoding: gzip"), None),
+        8: (response(b'{"a": 1}', "Content-Type: application/json"), '{"a": 1}'),
+        9: (response(b"", html), ""),
+        10: (response(long, html), long[3:-5].decode()),
+    }
+    rows = [(k, record, "extra") for k, (record, _) in cases.items()]
+    table = spark.createDataFrame(rows, "source_id long, record binary, content string")
+    got = {(r.source_id, r.record_type): r for r in warc.derive_records(table).collect()}
+    assert {k: got[k, "conversion"].content if (k, "conversion") in got else None for k in cases} == {k: text and text.strip() for k, (_, text) in cases.items()}
+    assert [k for k in cases if got[k, "metadata"].error] == [4, 7]
+    headers = json.loads(got[1, "metadata"].content)["WARC-Header"]
+    assert [value for name, value in headers if name == "WARC-Concurrent-To"] == ["<urn:uuid:2>", "<urn:uuid:3>"]
+    assert warc.derive_records(table.limit(0)).count() == 0
+
+
 def test_broken_markup_closes_as_in_browsers():
     assert dom.text_of(dom.parse("<p><b>one<br>two<p>three</p><ul><li>x<li>y</ul><script>no</script>")) == "one two\nthree\nx\ny"
 
