@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.joins import materialize
 from ledgerlens.plans import complaints as cp
+from ledgerlens.plans import flows
 from ledgerlens.plans import fraud as fr
 from ledgerlens.plans import macro as mc
 from ledgerlens.plans import quality as qc
@@ -21,6 +22,7 @@ from ledgerlens.plans import reports as rp
 from ledgerlens.plans import rules
 from ledgerlens.plans import transactions as tx
 from ledgerlens.plans import warehouse as wh
+from ledgerlens.plans.cutoffs import tuned_amount_cutoffs as _tuned_amount_cutoffs
 from ledgerlens.plans.ledger import ledger_rows, transform_transactions as _transform
 from ledgerlens.plans.load import analysis_views
 from ledgerlens.plans.load import load_warehouse as _load_warehouse
@@ -147,10 +149,14 @@ def macro_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _macro_series(macro_observations(spark, tables_dir))
 
 
+def _clean_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numbered ledger of the corrected export, written once."""
+    return materialize(_transform(stage_transactions(read_table(spark, tables_dir, CLEAN_TRANSACTIONS))))
+
+
 def _publish_clean(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, DataFrame, DataFrame]:
     """Publish the corrected exports; the warehouse, and the ledger and complaints that it was loaded from."""
-    rows = read_table(spark, tables_dir, CLEAN_TRANSACTIONS)
-    numbered = materialize(_transform(stage_transactions(rows)))
+    rows, numbered = read_table(spark, tables_dir, CLEAN_TRANSACTIONS), _clean_ledger(spark, tables_dir)
     clean_complaints = _complaints_table(stage_complaints(read_table(spark, tables_dir, CLEAN_COMPLAINTS)))
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     _load_warehouse(spark, rows, numbered, clean_complaints, warehouse.folder)
@@ -179,6 +185,29 @@ def quarantine_faulty_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine(_transform(staged(spark, tables_dir)), staged_complaints(spark, tables_dir), scratch_path(spark, "quarantine"))
 
 
+# ---- money flows ------------------------------------------------------------
+
+
+def transaction_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flows.transaction_velocity(_clean_ledger(spark, tables_dir))
+
+
+def cashed_out_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flows.cashed_out_transfers(staged(spark, tables_dir))
+
+
+def account_statement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flows.account_statement_audit(staged(spark, tables_dir))
+
+
+def stolen_money_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flows.stolen_money_trace(staged(spark, tables_dir))
+
+
+def tuned_amount_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _tuned_amount_cutoffs(ledger_rows(stage_transactions(read_table(spark, tables_dir, CLEAN_TRANSACTIONS))))
+
+
 # ---- quality ----------------------------------------------------------------
 
 

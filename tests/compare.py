@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("txn_log", "complaint_feed", "macro_obs")
+TABLES = ("txn_log", "complaint_feed", "macro_obs", "txn_clean", "complaint_clean")
 
 
 def data_dir() -> str:
