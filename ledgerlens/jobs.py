@@ -23,12 +23,14 @@ from ledgerlens.plans import rules
 from ledgerlens.plans import transactions as tx
 from ledgerlens.plans import warehouse as wh
 from ledgerlens.plans.cutoffs import tuned_amount_cutoffs as _tuned_amount_cutoffs
+from ledgerlens.plans.fraud_model import fraud_model as _fraud_model
 from ledgerlens.plans.ledger import ledger_rows, transform_transactions as _transform
 from ledgerlens.plans.load import analysis_views
 from ledgerlens.plans.load import load_warehouse as _load_warehouse
 from ledgerlens.plans.parity import view_parity
 from ledgerlens.plans.published import Warehouse
 from ledgerlens.plans.quarantine import quarantine
+from ledgerlens.plans.repair import publish_repaired_log as _publish_repaired_log
 from ledgerlens.session import concurrently, scratch_path
 from ledgerlens.sources.common import read_table, write_parquet
 from ledgerlens.sources.complaints import complaints_table as _complaints_table
@@ -185,6 +187,19 @@ def quarantine_faulty_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine(_transform(staged(spark, tables_dir)), staged_complaints(spark, tables_dir), scratch_path(spark, "quarantine"))
 
 
+def publish_repaired_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse published from the raw log and complaint feed, after repairs and without what can't be repaired."""
+    folders = scratch_path(spark, "warehouse"), scratch_path(spark, "quarantine")
+    return _publish_repaired_log(raw_transactions(spark, tables_dir), complaint_feed(spark, tables_dir), *folders)
+
+
+def transaction_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transaction analysis of the published warehouse."""
+    tables = _publish_clean(spark, tables_dir)[0].tables()
+    published = wh.fact_as_ledger(tables["fact_transactions"], tables["dim_transaction_type"])
+    return rp.transaction_analysis_report(published, scratch_path(spark, "transaction-analysis"), scratch_path(spark, "log-amount-density"))
+
+
 # ---- money flows ------------------------------------------------------------
 
 
@@ -204,6 +219,11 @@ def stolen_money_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.stolen_money_trace(staged(spark, tables_dir))
 
 
+def fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud scores of the later days, learned from the first ones."""
+    return _fraud_model(_clean_ledger(spark, tables_dir), scratch_path(spark, "fraud-model"))
+
+
 def tuned_amount_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _tuned_amount_cutoffs(ledger_rows(stage_transactions(read_table(spark, tables_dir, CLEAN_TRANSACTIONS))))
 

@@ -54,16 +54,18 @@ def running_totals(rows: DataFrame, group: str, order: Column, totals: dict[str,
 def average_ranks(rows: DataFrame, group: str, ranks: dict[str, str]) -> DataFrame:
     """Add ranks within each group, equal values sharing the mean of their places.
 
-    Values are counted before they are sorted, so many ties make the work smaller.
+    Values are counted before they are sorted, so many ties make the work smaller. All columns are sorted in one go.
 
-    :param ranks: the new columns, each with the column that it ranks. Rows where one of these is null are left out.
+    :param ranks: the new columns, each with the number that it ranks. Rows where one of these is null are left out.
     """
+    complete = rows.dropna(subset=[group, *ranks.values()])
+    values = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.col(c).cast("double").alias("value")) for name, c in ranks.items()]))
+    counts = complete.select(group, values.alias("v")).groupBy(F.struct(group, "v.name").alias("ranking"), "v.value").agg(F.count(F.lit(1)).alias("ties"))
+    places = running_totals(counts, "ranking", F.col("value").asc(), {"upto": "ties"})
+    rank = F.col("upto") - (F.col("ties") - 1) / 2
 
     def ranked(found: DataFrame, name: str) -> DataFrame:
-        value = ranks[name]
-        counts = found.groupBy(group, value).agg(F.count(F.lit(1)).alias("_ties"))
-        places = running_totals(counts, group, F.col(value).asc(), {"_upto": "_ties"})
-        return found.join(places.select(group, value, (F.col("_upto") - (F.col("_ties") - 1) / 2).alias(name)), [group, value])
+        place = places.where(F.col("ranking.name") == name).select(F.col(f"ranking.{group}").alias("_group"), F.col("value").alias("_value"), rank.alias(name))
+        return found.join(place, (F.col(group) == F.col("_group")) & (F.col(ranks[name]) == F.col("_value"))).drop("_group", "_value")
 
-    complete = rows.dropna(subset=[group, *ranks.values()])
-    return reduce(ranked, ranks, complete).select(*rows.columns, *ranks)
+    return reduce(ranked, ranks, complete)

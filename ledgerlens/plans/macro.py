@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.ledger import sim_day
 from ledgerlens.functions.stats import correlation_p_value
 from ledgerlens.operators.joins import materialize
+from ledgerlens.operators.ordered import average_ranks
 from ledgerlens.schemas import CPI_SERIES, UNEMPLOYMENT_SERIES
 from ledgerlens.sources.macro import series_with_counts
 
@@ -80,13 +81,6 @@ def volume_with_macro(
     )
 
 
-def _average_rank(value: str, label: str) -> Column:
-    """Average rank of ``value`` within ``label`` (ties share the mean rank)."""
-    by_value = Window.partitionBy(label).orderBy(value)
-    ties = Window.partitionBy(label, value)
-    return F.rank().over(by_value) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
-
-
 def correlation_stats(pairs: DataFrame, label: str = "correlation") -> DataFrame:
     """Pearson and Spearman correlations with two-sided p-values, and the
     least-squares fit of y on x, per ``label`` over rows (label, x, y).
@@ -94,8 +88,7 @@ def correlation_stats(pairs: DataFrame, label: str = "correlation") -> DataFrame
     Rows with a null x or y are left out. With fewer than three rows, or a
     constant column, the statistics are null.
     """
-    clean = pairs.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    ranked = clean.select(label, "x", "y", _average_rank("x", label).alias("rx"), _average_rank("y", label).alias("ry"))
+    ranked = average_ranks(pairs.select(label, "x", "y"), label, {"rx": "x", "ry": "y"})
 
     def corr(a: str, b: str) -> Column:
         return F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))

@@ -35,20 +35,21 @@ def judge_complaints(complaints: DataFrame) -> DataFrame:
     return judged.select(*complaints.columns, faults.alias("faults"))
 
 
-def quarantine(transactions: DataFrame, complaints: DataFrame, folder: str) -> DataFrame:
+def quarantine(transactions: DataFrame, complaints: DataFrame, folder: str, line_id: str = "transaction_id") -> DataFrame:
     """Split transactions and complaints into rows that a load accepts and rows that it would fail on.
 
     Each table is judged and written in one pass, to ``<folder>/transactions`` and ``<folder>/complaints``, parted by ``accepted``;
     rejected rows keep their ``faults``. Read the good ones with :func:`accepted_rows`.
 
-    :param transactions: numbered ledger rows. Repeated lines are judged like any others.
+    :param transactions: ledger rows. Repeated lines are judged like any others.
     :param complaints: staged complaints.
+    :param line_id: the column that names a transaction in the result.
     :return: a row for each rejected row and rule that it breaks: ``source_table``, ``row_id``, ``column_name`` and ``rule``.
     """
     spark, folder = transactions.sparkSession, folder.rstrip("/")
     reasons = []
     for name, key, judged in (
-        ("transactions", "transaction_id", transactions.withColumn("faults", transaction_faults())),
+        ("transactions", line_id, transactions.withColumn("faults", transaction_faults())),
         ("complaints", "complaint_id", judge_complaints(complaints)),
     ):
         path = f"{folder}/{name}"

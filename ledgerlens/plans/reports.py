@@ -1,13 +1,17 @@
-"""The four published reports, written as headered CSV files."""
+"""The published reports, written as headered CSV files."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import materialize
 from ledgerlens.plans import complaints as cp
 from ledgerlens.plans import fraud as fr
 from ledgerlens.plans import macro as mc
+from ledgerlens.plans import transactions as tx
 from ledgerlens.sources.common import write_csv_report
 
 
@@ -38,3 +42,34 @@ def complaint_spike_report(complaints: DataFrame, observations: DataFrame, path:
     """Write the complaint spike months with CPI and unemployment alongside."""
     spikes = cp.spike_months(cp.monthly_complaints(complaints))
     return _write(cp.spikes_with_macro(spikes, observations), path)
+
+
+def transaction_analysis_report(ledger: DataFrame, path: str, density_path: str) -> DataFrame:
+    """Write the transaction analysis: daily figures, normal curves of log amount, the drain histogram and the share of inconsistent balances.
+
+    One long report with ``section``, ``type_name`` ('all' for sections that don't go by type), ``point``, ``x`` and ``value``.
+    The density curves of log amount are written to ``density_path``.
+
+    :param ledger: numbered ledger rows, such as those of the published warehouse.
+    """
+    every, day = F.lit("all"), F.col("sim_day")
+    sections = [
+        ("daily_volume", tx.daily_volume(ledger), "type_name", day, day, "transaction_count"),
+        ("daily_fraud", tx.daily_fraud(ledger), every, day, day, "fraud_count"),
+        ("daily_mean_amount", tx.daily_mean_amount(ledger), "type_name", day, day, "mean_amount"),
+        ("normal_fit_curve", tx.normal_fit_curve(tx.log_amount_moments(ledger)), "type_name", F.col("point_index"), F.col("x"), "density"),
+        ("balance_drain_histogram", tx.balance_drain_histogram(ledger), every, F.col("bin_index"), F.col("bin_low"), "row_count"),
+        ("inconsistent_balance_pct", tx.inconsistent_balance_pct(ledger), every, F.lit(0), F.lit(None), "pct_inconsistent"),
+    ]
+    rows = [
+        found.select(
+            F.lit(section).alias("section"),
+            (F.col(kind) if isinstance(kind, str) else kind).alias("type_name"),
+            point.cast("int").alias("point"),
+            x.cast("double").alias("x"),
+            F.col(value).cast("double").alias("value"),
+        )
+        for section, found, kind, point, x, value in sections
+    ]
+    write_csv_report(fr.log_amount_kde(fr.sample_per_type(ledger)), density_path)
+    return _write(reduce(DataFrame.unionByName, rows), path)

@@ -71,6 +71,9 @@ COMPLAINT_CSV_HEADERS = {
     "Company response to consumer": "company_response",
 }
 
+# Transaction types of the export.
+TRANSACTION_TYPES = ["CASH_OUT", "PAYMENT", "CASH_IN", "TRANSFER", "DEBIT"]
+
 # Product categories the complaint analyses keep (exact text).
 COMPLAINT_PRODUCTS = ["Checking or savings account", "Credit card"]
 
