@@ -185,11 +185,13 @@ def _block_of(doc_id: Column, bounds: list[int]) -> Column:
     return F.aggregate(F.lit(widths).cast("array<int>"), F.lit(0), step) if widths else F.lit(0)
 
 
-def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(documents: DataFrame, columns: list[str], made: dict[str, Column]) -> DataFrame:
     """Each row with ``next_`` columns from the row of the next higher ``doc_id``; after the last comes the first.
 
     Rows are cut into blocks of neighbouring ids; the first row of a block also goes to the
     block before it, so no task sees more than a block.
+
+    :param made: columns to add, with their ``next_`` columns. They are computed once for each row, after rows were brought into order, so they aren't shuffled.
     """
     blocks = max(1, documents.count() // ORDERED)
     shares = [k / blocks for k in range(1, blocks)]
@@ -202,10 +204,12 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     goes_to = F.get(F.lit(list(before.values())).cast("array<int>"), (place - 1).cast("int"))
     copies = F.when(place > 0, F.array(F.struct(block.alias("block"), F.lit(False).alias("lent")), F.struct(goes_to.alias("block"), F.lit(True).alias("lent"))))
     copies = copies.otherwise(F.array(F.struct(block.alias("block"), F.lit(False).alias("lent"))))
-    order = Window.partitionBy("copy.block").orderBy("copy.lent", "doc_id")
-    spread = documents.withColumn("copy", F.explode(copies))
-    following = [F.lead(c).over(order).alias(f"next_{c}") for c in columns]
-    return spread.select("*", *following).filter("not copy.lent").drop("copy")
+    order = Window.partitionBy("block").orderBy("lent", "doc_id")
+    following = documents.select("*", F.inline(copies))
+    for names in (columns, made):
+        following = following.withColumns({c: made[c] for c in names if c in made})
+        following = following.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in names])
+    return following.filter("not lent").drop("block", "lent")
 
 
 def fingerprint_edits(documents: DataFrame) -> DataFrame:
@@ -220,7 +224,7 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
         and ``near_next``, the likeness of the fingerprint to that of the edited text and of the next document.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = with_next(texts, ["text"])
+    texts = with_next(texts, ["text"], {"own": _let(digests(F.col("text")), sketch)})
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
@@ -228,7 +232,9 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
         "doc_id",
         n.cast("bigint").alias("n_chars"),
         F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
-        *(_let(digests(text), sketch).alias(name) for name, text in (("own", F.col("text")), ("edited", edited), ("next", F.col("next_text")))),
+        "own",
+        "next_own",
+        _let(digests(edited), sketch).alias("edited"),
     )
     return sketches.select(
         "doc_id",
@@ -237,5 +243,5 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
         written(F.col("own")).alias("fingerprint"),
         written(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"),
+        likeness(F.col("own"), F.col("next_own")).alias("near_next"),
     )
