@@ -416,7 +416,7 @@ def sample_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_amount_kde(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fr.log_amount_kde(fr.sample_per_type(transformed(spark, tables_dir)))
+    return fr.log_amount_kde(materialize(fr.sample_per_type(transformed(spark, tables_dir))))
 
 
 # ---- macro and complaints ---------------------------------------------------

@@ -8,7 +8,9 @@ table. :func:`exact_quantiles` instead:
    is at most n / accuracy), one small row per (group, level);
 2. counts, per bracket, the values below it, and keeps only the distinct values
    inside it with their multiplicity (about 4 n / accuracy + 6 per bracket);
-3. walks those candidates in order with a window to find the two neighbours of
+3. narrows a bracket with too many candidates for one task: splits it into pieces, and keeps
+   those that hold the sought ranks, by the pieces' counts, until few values remain;
+4. walks these in order with a window to find the two neighbours of
    position 1 + p (n - 1), and interpolates between them.
 
 A bracket that misses its target rank (it cannot, given the sketch's bound)
@@ -22,9 +24,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import bounded_broadcast
+from ledgerlens.operators.joins import bounded_broadcast, materialize
 
 DEFAULT_ACCURACY = 100_000
+#: Distinct values that one task may walk through, about.
+WALKED = 1_000_000
+#: Pieces that a bracket with more is split into.
+PIECES = 64
 
 
 def _level_names(probs: Sequence[float], names: Sequence[str] | None) -> list[str]:
@@ -35,12 +41,32 @@ def _level_names(probs: Sequence[float], names: Sequence[str] | None) -> list[st
     return list(names)
 
 
+def _narrowed(candidates: DataFrame, sought: DataFrame, walked: int) -> DataFrame:
+    """Of each bracket only pieces around the sought ranks, with at most about ``walked`` distinct values each.
+
+    :param candidates: ``_bid``, ``_v`` (distinct), ``_m`` (its rows) and ``_below`` (rows below the bracket's candidates).
+    :param sought: a row for each ``_bid`` with ``_rank_lo`` and ``_rank_hi``.
+    """
+    shares, before = [k / PIECES for k in range(1, PIECES)], Window.partitionBy("_bid").orderBy("_piece").rowsBetween(Window.unboundedPreceding, 0)
+    kept, walked = materialize(candidates), max(walked, 2 * PIECES)  # pieces can't get smaller than one value
+    while (kept.groupBy("_bid").count().agg(F.max("count")).first()[0] or 0) > walked:
+        cuts = kept.groupBy("_bid").agg(F.percentile_approx("_v", shares, 10 * PIECES).alias("_cuts"))
+        split = kept.join(cuts, "_bid").withColumn("_piece", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))).drop("_cuts")
+        pieces = split.groupBy("_bid", "_piece").agg(F.sum("_m").alias("_rows"), F.first("_below").alias("_start"))
+        upto = pieces.withColumn("_upto", F.col("_start") + F.sum("_rows").over(before)).join(sought, "_bid")
+        holding = upto.where((F.col("_upto") >= F.col("_rank_lo")) & (F.col("_upto") - F.col("_rows") < F.col("_rank_hi")))
+        first = F.min(F.col("_upto") - F.col("_rows")).over(Window.partitionBy("_bid"))
+        kept = materialize(split.drop("_below").join(holding.select("_bid", "_piece", first.alias("_below")), ["_bid", "_piece"]).select(*candidates.columns))
+    return kept
+
+
 def exact_quantiles_long(
     df: DataFrame,
     value: str | Column,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
+    walked: int = WALKED,
 ) -> DataFrame:
     """Exact quantiles in long form: ``group_cols..., _level (int), _n, quantile``.
 
@@ -142,9 +168,12 @@ def exact_quantiles_long(
         .agg(F.count(F.lit(1)).alias("_m"))
     )
     walk = Window.partitionBy("_bid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    candidates, sought = candidates.join(below, "_bid"), brackets.select("_bid", "_rank_lo", "_rank_hi")
+    # The sketch bounds how many values a bracket can hold.
+    if 24 * eps * (brackets.agg(F.max("_n")).first()[0] or 0) + 6 > walked:
+        candidates = _narrowed(candidates, sought, walked)
     ranked = (
-        candidates.join(below, "_bid")
-        .join(brackets.select("_bid", "_rank_lo", "_rank_hi"), "_bid")
+        candidates.join(sought, "_bid")
         .withColumn("_cum", F.col("_below") + F.sum("_m").over(walk))
     )
     picked = ranked.groupBy("_bid").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ledger import is_true, percent, sim_day
-from ledgerlens.operators.joins import bounded_broadcast, materialize
+from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.operators.quantiles import approx_quantiles, exact_quantiles, global_exact_quantiles
 from ledgerlens.plans.transactions import DISTRIBUTION_TYPES, GRID_POINTS
 from ledgerlens.session import concurrently
@@ -18,6 +18,8 @@ from ledgerlens.session import concurrently
 # Drain-percentile levels: (label, probability).
 DRAIN_LEVELS = [("75th", 0.75), ("90th", 0.90), ("95th", 0.95), ("99th", 0.99)]
 DEFAULT_SAMPLE_SIZE = 150_000
+#: Equal ranges of the sample's random priorities in which rows are counted.
+PRIORITY_RANGES = 1 << 16
 DEFAULT_SEED = 42
 # Terms of the series that stands for the kernels of a cell.
 KERNEL_TERMS = 24
@@ -280,43 +282,25 @@ def sample_per_type(
     """Up to ``n`` rows per distribution type, uniformly without replacement.
 
     Each row gets a seeded hash of its transaction id as a uniform priority;
-    the sample is the ``min(n, rows)`` smallest priorities of its type. For a
-    type larger than n, a prefilter keeps only rows whose priority falls below
-    a bound set from the type's size (with a wide margin), so the final top-n
-    window never sees more than about n rows per type; a type whose prefilter
-    comes short is retaken whole. Same seed and input give the same rows on any
-    partitioning.
+    the sample is the ``min(n, rows)`` smallest priorities of its type. Counts of
+    rows in equal ranges of the priority tell in which range the n-th of a type lies, so only rows up
+    to that range are sorted. Same seed and input give the same rows on any partitioning.
     """
     types = types or DISTRIBUTION_TYPES
-    rows = transformed.where(F.col("type").isin(types)).select(
-        "transaction_id", F.col("type").alias("type_name"), "log_amount"
-    )
     # Uniform in [0, 1) from a 64-bit seeded hash of the id.
     priority = (F.xxhash64(F.lit(seed), F.col("transaction_id")).cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
-    sizes = {r["type_name"]: r["rows"] for r in rows.groupBy("type_name").agg(F.count(F.lit(1)).alias("rows")).collect()}
-
-    def bound(size: int) -> float:
-        if size <= n:
-            return 1.0
-        want = n + 10.0 * math.sqrt(n) + 100.0
-        return min(1.0, want / size)
-
-    bounds = {t: bound(size) for t, size in sizes.items()}
-    kept = rows.select("*", priority.alias("_u"))
-    if any(b < 1.0 for b in bounds.values()):
-        cut = F.lit(1.0)
-        for t, b in bounds.items():
-            cut = F.when(F.col("type_name") == t, F.lit(b)).otherwise(cut)
-        kept = materialize(kept.where(F.col("_u") <= cut))
-        got = kept.groupBy("type_name").agg(F.count(F.lit(1)).alias("c")).collect()
-        short = [r["type_name"] for r in got if r["c"] < min(n, sizes[r["type_name"]])]
-        short += [t for t in sizes if t not in {r["type_name"] for r in got}]
-        if short:
-            retaken = rows.where(F.col("type_name").isin(short)).select("*", priority.alias("_u"))
-            kept = kept.where(~F.col("type_name").isin(short)).unionByName(retaken)
+    rows = transformed.where(F.col("type").isin(types)).select(
+        "transaction_id", F.col("type").alias("type_name"), "log_amount", priority.alias("_u"), F.floor(priority * PRIORITY_RANGES).alias("_range")
+    )
+    so_far = Window.partitionBy("type_name").orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    counts = rows.groupBy("type_name", "_range").agg(F.count(F.lit(1)).alias("_rows")).withColumn("_upto", F.sum("_rows").over(so_far))
+    # One row for each type; a type with fewer than n rows is kept whole.
+    last = counts.groupBy("type_name").agg(F.coalesce(F.min(F.when(F.col("_upto") >= n, F.col("_range"))), F.max("_range")).alias("_last"))
     top = Window.partitionBy("type_name").orderBy("_u", "transaction_id")
     return (
-        kept.withColumn("_r", F.row_number().over(top))
+        rows.join(F.broadcast(last), "type_name")
+        .where(F.col("_range") <= F.col("_last"))
+        .withColumn("_r", F.row_number().over(top))
         .where(F.col("_r") <= n)
         .select("transaction_id", "type_name", "log_amount")
     )

@@ -71,5 +71,5 @@ def transaction_analysis_report(ledger: DataFrame, path: str, density_path: str)
         )
         for section, found, kind, point, x, value in sections
     ]
-    write_csv_report(fr.log_amount_kde(fr.sample_per_type(ledger)), density_path)
+    write_csv_report(fr.log_amount_kde(materialize(fr.sample_per_type(ledger))), density_path)
     return _write(reduce(DataFrame.unionByName, rows), path)

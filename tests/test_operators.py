@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.ledger import hour_of_day, sim_day, sim_month, sim_week
 from ledgerlens.functions.stats import t_test_p_values
 from ledgerlens.operators.numbering import number_distinct_sorted, number_rows_by_key, sorted_over_tasks
+from ledgerlens.operators.joins import materialize
 from ledgerlens.operators.quantiles import approx_quantiles, exact_quantiles, global_exact_quantiles
 
 
@@ -158,3 +159,33 @@ def test_unmatched_rows_count_nulls_and_every_repeat(spark):
     keys = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "key string")
     assert unmatched_rows(facts, "name", keys, "key").first()["violations"] == 3
     assert unmatched_rows(facts.limit(0), "name", keys, "key").first()["violations"] == 0
+
+
+@pytest.mark.parametrize("ties", [1, 40])
+def test_brackets_are_narrowed_until_few_values_remain(spark, monkeypatch, ties):
+    """A coarse sketch leaves thousands of values in each bracket; most of them lie close together."""
+    from ledgerlens.operators import quantiles
+
+    rounds = []
+    monkeypatch.setattr(quantiles, "materialize", lambda df: rounds.append(df) or materialize(df))
+    rng = np.random.default_rng(3)
+    values = np.exp(3 * rng.standard_normal(12_000)).round(9 if ties == 1 else 1)
+    df = spark.createDataFrame([("a" if i % 3 else "b", float(v)) for i, v in enumerate(values)], "g string, v double")
+    probs = [0.0, 0.37, 0.5, 0.999, 1.0]
+    long = quantiles.exact_quantiles_long(df, "v", probs, ["g"], accuracy=10, walked=130).collect()
+    assert len(rounds) > 1
+    for r in long:
+        group = [v for i, v in enumerate(values) if ("a" if i % 3 else "b") == r["g"]]
+        assert r["quantile"] == pytest.approx(float(np.quantile(group, probs[r["_level"]])), rel=1e-12)
+
+
+def test_sample_is_the_smallest_priorities_of_each_type(spark):
+    from ledgerlens.plans.fraud import sample_per_type
+
+    rows = spark.range(3000).selectExpr("id AS transaction_id", "IF(id % 10 = 0, 'TRANSFER', 'CASH_OUT') AS type", "double(id) AS log_amount")
+    sampled = [tuple(r) for r in sample_per_type(rows, n=400, seed=7).collect()]
+    hashes = {r[0]: r[1] for r in rows.selectExpr("transaction_id", "xxhash64(7, transaction_id)").collect()}
+    cash = sorted((i for i in range(3000) if i % 10), key=hashes.get)[:400]
+    assert sorted(i for i, t, _ in sampled if t == "CASH_OUT") == sorted(cash)
+    assert sorted(i for i, t, _ in sampled if t == "TRANSFER") == list(range(0, 3000, 10))
+    assert sample_per_type(rows.limit(0), n=5).collect() == []
