@@ -77,8 +77,11 @@ def fit_main_text(pages: DataFrame, sample_pages: int = 300, layouts: int = 800,
     :param sample_pages: bound on the pages that lend their text, those with the smallest hash of their id.
     :param layouts: labelled pages made of it.
     """
-    lent = pages.filter("length(html) > 0").orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(sample_pages)
-    texts = [x for r in lent.collect() for x in text_of(parse(r.html)).split("\n") if x] or ["text"]
+    chosen = pages.filter("length(html) > 0").orderBy(F.xxhash64("page_id"), "page_id").select("page_id").limit(sample_pages)
+    place = {r.page_id: k for k, r in enumerate(chosen.collect())}
+    # Only the chosen pages are sent here, not those that each task would have chosen.
+    lent = pages.filter(F.col("page_id").isin(list(place))).groupBy("page_id").agg(F.max("html").alias("html")).collect()
+    texts = [x for r in sorted(lent, key=lambda r: place[r.page_id]) for x in text_of(parse(r.html)).split("\n") if x] or ["text"]
 
     def laid_out(numbers: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in numbers:
