@@ -53,3 +53,19 @@ def test_fraud_lines_count_however_late(spark, scratch):
         stream_daily_fraud(spark, f"{scratch}/in", schema, f"{scratch}/out", f"{scratch}/state")
     got = {r.sim_day: r.fraud_count for r in daily_fraud_from_counts(spark, f"{scratch}/out").collect()}
     assert got == {30: 2, 25: 1, 1: 2}
+
+
+def plan_without_small_tables(spark, build) -> str:
+    """The plan of ``build()`` when Spark takes no table for small enough to broadcast."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return build()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_numbering_an_export_sorts_no_piece_of_a_file(spark, scratch):
+    spark.range(0, 500, 1, 5).selectExpr("id", "id * 2 AS twice").write.csv(f"{scratch}/export", header=True)
+    plan = plan_without_small_tables(spark, lambda: with_line_numbers(spark.read.csv(f"{scratch}/export", header=True)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
