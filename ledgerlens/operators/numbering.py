@@ -4,6 +4,7 @@ Rows are range-partitioned and sorted over many tasks and written once with thei
 their place in it. The tasks' row counts, one small row each, give the number that each task starts with.
 
 * :func:`number_rows_by_key` numbers every row 1..N in ascending order of a key.
+* :func:`number_sorted_files` does so for a table whose files are sorted already, and moves no rows.
 * :func:`number_distinct_sorted` numbers distinct values 1..k in ascending order (strings in code-point order).
 """
 
@@ -52,6 +53,18 @@ def number_rows_by_key(df: DataFrame, key: str, id_col: str, first: int = 1, par
     return _numbered(sorted_over_tasks(df, order, partitions), id_col, first)
 
 
+def number_sorted_files(table: DataFrame, key: str, id_col: str, first: int = 1) -> DataFrame:
+    """Add ``id_col`` numbering the rows of a written Parquet table from ``first`` in ascending ``key`` order, null last.
+
+    :param table: reads files whose rows are in that order, and whose ranges of keys don't overlap.
+    """
+    placed = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos"))
+    files = placed.groupBy("_file").agg(F.min(key).alias("_low"), F.count(F.lit(1)).alias("_rows")).orderBy(F.col("_low").asc_nulls_last()).collect()
+    starts = accumulate((f["_rows"] for f in files), initial=first)
+    offsets = table.sparkSession.createDataFrame([(f["_file"], s) for f, s in zip(files, starts)], "_file string, _start long")
+    return placed.join(F.broadcast(offsets), "_file").select((F.col("_start") + F.col("_pos")).alias(id_col), *table.columns)
+
+
 def number_distinct_sorted(keys: DataFrame, key: str, id_col: str, num_partitions: int | None = None, first: int = 1) -> DataFrame:
     """Number the distinct non-null values of ``keys[key]`` from ``first`` in ascending order; returns ``(id_col, key)``."""
     values = keys.select(key).where(F.col(key).isNotNull()).distinct()

@@ -39,7 +39,7 @@ def quarantine(transactions: DataFrame, complaints: DataFrame, folder: str, line
     """Split transactions and complaints into rows that a load accepts and rows that it would fail on.
 
     Each table is judged and written in one pass, to ``<folder>/transactions`` and ``<folder>/complaints``, parted by ``accepted``;
-    rejected rows keep their ``faults``. Read the good ones with :func:`accepted_rows`.
+    rejected rows keep their ``faults``. Read the good ones with :func:`accepted_rows`. Each task writes its rows by ascending id.
 
     :param transactions: ledger rows. Repeated lines are judged like any others.
     :param complaints: staged complaints.
@@ -54,7 +54,7 @@ def quarantine(transactions: DataFrame, complaints: DataFrame, folder: str, line
     ):
         path = f"{folder}/{name}"
         split = judged.withColumn("accepted", F.size("faults") == 0)
-        split.write.partitionBy("accepted").parquet(path)
+        split.sortWithinPartitions("accepted", F.col(key).asc_nulls_last()).write.partitionBy("accepted").parquet(path)
         rejected = spark.read.schema(split.schema).parquet(path).where(~F.col("accepted"))
         reasons.append(rejected.select(F.lit(name).alias("source_table"), F.col(key).alias("row_id"), F.explode("faults").alias("fault")))
     return reasons[0].unionByName(reasons[1]).select("source_table", "row_id", "fault.column_name", "fault.rule")

@@ -7,8 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import materialize
-from ledgerlens.operators.numbering import number_rows_by_key
+from ledgerlens.operators.joins import frequent_keys
+from ledgerlens.operators.numbering import number_sorted_files
 from ledgerlens.plans.ledger import LEDGER_COLUMNS, ledger_rows
 from ledgerlens.plans.load import load_warehouse
 from ledgerlens.plans.quarantine import accepted_rows, quarantine
@@ -27,8 +27,16 @@ def known_name(column: str, names: list[str]) -> Column:
 
 
 def repair_transactions(raw: DataFrame) -> DataFrame:
-    """Each line of the transaction export once, with its type's usual spelling."""
-    return raw.dropDuplicates(["source_row"]).withColumn("type", known_name("type", TRANSACTION_TYPES))
+    """Each line of the transaction export once, with its type's usual spelling. Every task gets a range of line numbers.
+
+    Lines that were delivered very often are reduced to one copy first, so their copies fill no task.
+    """
+    often = frequent_keys(raw, "source_row")
+    others = raw.join(often, "source_row", "left_anti")
+    lines = others.unionByName(raw.join(often, "source_row", "left_semi").dropDuplicates(["source_row"]))
+    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = lines.repartitionByRange(partitions, F.col("source_row").asc_nulls_last())
+    return ranges.dropDuplicates(["source_row"]).withColumn("type", known_name("type", TRANSACTION_TYPES))
 
 
 def repair_complaints(raw: DataFrame) -> DataFrame:
@@ -50,5 +58,5 @@ def publish_repaired_log(transactions: DataFrame, complaints: DataFrame, warehou
     lines = ledger_rows(stage_transactions(repair_transactions(transactions)))
     quarantine(lines, stage_complaints(repair_complaints(complaints)), quarantine_dir, line_id="source_row")
     good, good_complaints = (accepted_rows(spark.read.parquet(f"{quarantine_dir}/{name}")) for name in ("transactions", "complaints"))
-    numbered = materialize(number_rows_by_key(good, "source_row", "transaction_id").select("transaction_id", *LEDGER_COLUMNS))
+    numbered = number_sorted_files(good, "source_row", "transaction_id").select("transaction_id", *LEDGER_COLUMNS)
     return load_warehouse(spark, good.withColumnRenamed("is_fraud", "isFraud"), numbered, complaints_table(good_complaints), warehouse_dir)

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs
+from ledgerlens.operators.numbering import number_sorted_files
 from ledgerlens.plans.published import Warehouse
-from ledgerlens.plans.repair import known_name, publish_repaired_log, repair_complaints
+from ledgerlens.plans.repair import known_name, publish_repaired_log, repair_complaints, repair_transactions
 from ledgerlens.sources.common import read_table
 
 
@@ -26,6 +27,16 @@ def test_published_and_set_aside_lines_are_all_lines(spark, data_root, scratch,
     assert again.exceptAll(fact).count() == 0 and again.count() == published
 
 
+def test_each_line_stays_once_in_ranges_of_line_numbers(spark):
+    # lines made up for the test; one was delivered a thousand times
+    lines = spark.range(1000).selectExpr("if(id % 2 = 0, 77, id * 5) AS source_row", "' debit' AS type")
+    repaired = repair_transactions(lines.unionByName(lines)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r["source_row"] for r in repaired) == sorted({77, *range(5, 5000, 10)})
+    assert {r["type"] for r in repaired} == {"DEBIT"}
+    tasks = [r["task"] for r in sorted(repaired, key=lambda r: r["source_row"])]
+    assert tasks == sorted(tasks) and len(set(tasks)) > 1
+
+
 def test_names_and_dates_are_repaired(spark):
     names = spark.createDataFrame([(" cash_Out ",), ("CASH OUT",), ("\tDEBIT",), (None,)], "type string")
     assert [r[0] for r in names.select(known_name("type", ["CASH_OUT", "DEBIT"])).collect()] == ["CASH_OUT", "CASH OUT", "\tDEBIT", None]
@@ -46,3 +57,13 @@ def test_report_from_the_warehouse_equals_the_analyses_of_the_export(spark, data
     assert drains == {k: v for k, v in report.items() if k[0] == "balance_drain_histogram"}
     assert report["inconsistent_balance_pct", "all", 0] == pytest.approx(tx.inconsistent_balance_pct(ledger).first()[0])
     assert {k[0] for k in report} == {"daily_volume", "daily_fraud", "daily_mean_amount", "normal_fit_curve", "balance_drain_histogram", "inconsistent_balance_pct"}
+
+
+def test_sorted_files_are_numbered_in_place(spark, scratch):
+    order = F.col("line").asc_nulls_last()
+    lines = spark.createDataFrame([(k,) for k in (10**12, 3, None, 250, 8, 7, 1)], "line long")
+    lines.repartitionByRange(3, order).sortWithinPartitions(order).write.parquet(f"{scratch}/lines")
+    numbered = number_sorted_files(spark.read.parquet(f"{scratch}/lines"), "line", "id", first=5)
+    assert sorted(map(tuple, numbered.collect())) == [(5, 1), (6, 3), (7, 7), (8, 8), (9, 250), (10, 10**12), (11, None)]
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
