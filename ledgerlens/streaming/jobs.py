@@ -116,7 +116,7 @@ def stream_fraud_alerts(
 def _counts_writer(out_path: str) -> Callable[[DataFrame, int], None]:
     def write(counts: DataFrame, epoch_id: int) -> None:
         folder = f"{out_path.rstrip('/')}/turn={epoch_id % 2}"
-        counts.withColumn("epoch_id", F.lit(epoch_id)).coalesce(1).write.mode("overwrite").parquet(folder)
+        counts.withColumn("epoch_id", F.lit(epoch_id)).repartition(1).write.mode("overwrite").parquet(folder)
 
     return write
 
